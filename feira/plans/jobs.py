@@ -14,12 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.sentiment import DEFAULT_LEXICON
+from feira.operators import als as A
+from feira.operators import checks as K
 from feira.operators import clean as C
 from feira.operators import recommend as R
 from feira.operators import reports as B
 from feira.operators import sentiment as N
+from feira.operators import serving as S
+from feira.plans import als_job as ALSJ
+from feira.plans import publish as PUB
 from feira.plans import recommendation as P
+from feira.sources import sinks as W
 from feira.sources.tables import Marketplace
+from feira.sources.workspace import scratch_path
 
 
 def _fact(spark: SparkSession, root: str, with_timestamps: bool = False) -> DataFrame:
@@ -49,9 +56,6 @@ def order_payment_rollup(spark, root):
     return C.order_payment_rollup(Marketplace(spark, root).order_payments)
 
 
-def curated_fact(spark, root):
-    return _fact(spark, root)
-
 
 # ---- reports --------------------------------------------------------------------------------
 
@@ -235,3 +239,218 @@ def nest_recommendations(spark, root, generated_at: dt.datetime | None = None):
 
 def flatten_recommendations(spark, root):
     return R.flatten_recommendations(nest_recommendations(spark, root))
+
+
+# ---- serving queries ------------------------------------------------------------------------
+
+def kpi_summary(spark, root):
+    m = Marketplace(spark, root)
+    fact = C.build_fact_from(m)
+    return S.kpi_summary(B.monthly_gmv(fact), B.category_stats(fact), B.repeat_customers(m.order_headers, m.customers))
+
+
+def payment_share(spark, root):
+    return S.payment_share(payment_distribution(spark, root))
+
+
+def sales_trend(spark, root):
+    return S.sales_trend(monthly_gmv(spark, root))
+
+
+# Example state names used by the label_states job; callers pass their own mapping.
+EXAMPLE_STATE_NAMES = {"QX": "Alto Quiriri", "KW": "Kawena"}
+
+
+def label_states(spark, root, names: dict[str, str] | None = None):
+    return S.label_states(state_revenue(spark, root), EXAMPLE_STATE_NAMES if names is None else names)
+
+
+def delivery_insight(spark, root):
+    return S.delivery_insight(delivery_performance(spark, root))
+
+
+def leaderboard(spark, root):
+    return S.leaderboard(top_products(spark, root), "revenue", 10, "product_id", label="product")
+
+
+def _docs_and_categories(spark, root):
+    m = Marketplace(spark, root)
+    f, _, sent = P.full_recommendations(m)
+    docs = R.nest_recommendations(sent, f.inter, R.MODEL_SENTIMENT)
+    cats = C.resolve_category(m.products, m.category_translation)
+    return m, f, docs, cats
+
+
+def busiest_customer(inter: DataFrame) -> str | None:
+    """The customer with the most distinct products, ties by smallest id (one id to the driver)."""
+    r = inter.groupBy("customer_unique_id").agg(F.count_distinct("product_id").alias("n")).orderBy(
+        F.desc("n"), "customer_unique_id").first()
+    return r["customer_unique_id"] if r else None
+
+
+def busiest_product(fact: DataFrame) -> str | None:
+    """The product with the most delivered lines, ties by smallest id (one id to the driver)."""
+    r = C.delivered(fact).groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).orderBy(
+        F.desc("n"), "product_id").first()
+    return r["product_id"] if r else None
+
+
+def customer_recommendations(spark, root, customer_id: str | None = None):
+    m, f, docs, cats = _docs_and_categories(spark, root)
+    cid = customer_id or busiest_customer(f.inter)
+    return S.customer_recommendations(docs, cid, cats)
+
+
+def most_recommended_products(spark, root):
+    _, _, docs, cats = _docs_and_categories(spark, root)
+    return S.most_recommended_products(docs, cats, 10)
+
+
+def recommendation_list_stats(spark, root):
+    return S.recommendation_list_stats(nest_recommendations(spark, root))
+
+
+def customers_for_product(spark, root, product_id: str | None = None):
+    m, f, docs, _ = _docs_and_categories(spark, root)
+    pid = product_id or busiest_product(C.build_fact_from(m))
+    return S.customers_for_product(docs, pid)
+
+
+def high_score_products(spark, root, min_score: float = 0.5, n: int = 5):
+    return S.high_score_products(nest_recommendations(spark, root), min_score, n)
+
+
+def approx_monthly_buyers(spark, root, rsd: float = 0.01):
+    """Distinct buyers per purchase month, estimated with HyperLogLog++ (relative standard deviation rsd)."""
+    inter = _inter(spark, root)
+    return inter.groupBy("purchase_month").agg(
+        F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("buyers")
+    )
+
+
+# ---- checks ---------------------------------------------------------------------------------
+
+def row_counts(spark, root):
+    m = Marketplace(spark, root)
+    layers = {("raw", t): m[t] for t in (
+        "order_headers", "order_items", "customers", "products", "sellers", "order_payments", "order_reviews",
+        "category_translation", "geolocation")}
+    layers[("clean", "clean_orders")] = C.clean_orders(m.order_headers)
+    layers[("clean", "clean_items")] = C.clean_items(m.order_items)
+    layers[("fact", "curated_fact_build")] = C.build_fact_from(m)
+    return K.row_counts(layers)
+
+
+def reconcile_warehouse_fact(spark, root, tolerance: float = 0.0):
+    m = Marketplace(spark, root)
+    wh = K.warehouse_monthly_gmv(m.order_headers, m.order_items)
+    fact = B.monthly_gmv(C.build_fact_from(m)).select("purchase_month", F.col("gmv").alias("fact_gmv"))
+    return K.reconcile(wh, fact, "purchase_month", "warehouse_gmv", "fact_gmv", tolerance)
+
+
+def leakage_audit(spark, root, seed: int = 42):
+    m = Marketplace(spark, root)
+    inter = C.interactions(C.build_fact_from(m))
+    holdout = R.holdout_items(inter, 2, seed)
+    return K.leakage_audit(
+        holdout, inter, R.training_interactions(inter, holdout), R.training_reviews(m.order_reviews, inter, holdout)
+    )
+
+
+# ---- factorization --------------------------------------------------------------------------
+
+def implicit_ratings(spark, root):
+    m = Marketplace(spark, root)
+    return A.implicit_ratings(m.order_items, m.order_headers, m.customers)
+
+
+def interaction_stats(spark, root):
+    return A.interaction_stats(implicit_ratings(spark, root))
+
+
+def filter_min_basket(spark, root):
+    return A.filter_min_basket(implicit_ratings(spark, root))
+
+
+def dense_index(spark, root):
+    return A.dense_index(implicit_ratings(spark, root), "customer_unique_id")
+
+
+def split_ratings(spark, root):
+    return A.split_ratings(implicit_ratings(spark, root))
+
+
+def train_als(spark, root):
+    return ALSJ.als_fit(implicit_ratings(spark, root)).test_predictions
+
+
+def evaluate_als(spark, root):
+    f = ALSJ.als_fit(implicit_ratings(spark, root))
+    return A.evaluate_als(f.split, f.test_predictions)
+
+
+def recommend_als(spark, root):
+    f = ALSJ.als_fit(implicit_ratings(spark, root))
+    return A.recommend_als(f.model, f.users, f.items, 10)
+
+
+def save_als(spark, root, path: str | None = None):
+    return ALSJ.save_and_reload(spark, ALSJ.als_fit(implicit_ratings(spark, root)), path)
+
+
+def als_training_run(spark, root, out: str | None = None):
+    return ALSJ.als_training_run(spark, Marketplace(spark, root), out)
+
+
+# ---- writers and whole jobs -----------------------------------------------------------------
+
+def delivered_orders_partition_write(spark, root, path: str | None = None):
+    path = path or scratch_path(spark, "orders_by_month")
+    W.write_orders_partitioned(Marketplace(spark, root).order_headers, path)
+    return W.read_orders_partitioned(spark, path)
+
+
+def partition_count(spark, root):
+    return K.partition_count(delivered_orders_partition_write(spark, root))
+
+
+def purchase_hour_histogram(spark, root, start: str = "2022-01", end: str = "2023-06"):
+    return B.purchase_hour_histogram(delivered_orders_partition_write(spark, root), start, end)
+
+
+def curated_fact_build(spark, root, path: str | None = None):
+    return PUB.curated_fact_build(spark, Marketplace(spark, root), path or scratch_path(spark, "curated_fact"))[0]
+
+
+def fact_reports_export(spark, root, out: str | None = None):
+    return PUB.fact_reports_export(spark, Marketplace(spark, root), out or scratch_path(spark, "reports"))
+
+
+def serving_aggregates_publish(spark, root, out: str | None = None):
+    return PUB.serving_aggregates_publish(spark, Marketplace(spark, root), out or scratch_path(spark, "serving"))
+
+
+def recommendations_publish(spark, root, out: str | None = None):
+    return PUB.recommendations_publish(spark, Marketplace(spark, root), out or scratch_path(spark, "serving"))
+
+
+def check_serving_tables(spark, root, out: str | None = None):
+    out = out or scratch_path(spark, "serving")
+    m = Marketplace(spark, root)
+    PUB.serving_aggregates_publish(spark, m, out).collect()
+    PUB.recommendations_publish(spark, m, out).count()
+    return K.check_serving_tables(spark, out)
+
+
+def recommender_evaluation_run(spark, root, out: str | None = None):
+    return PUB.recommender_evaluation_run(spark, Marketplace(spark, root), out or scratch_path(spark, "evaluation"))
+
+
+def snapshot_export(spark, root, out: str | None = None):
+    return PUB.snapshot_export(spark, Marketplace(spark, root), out or scratch_path(spark, "snapshot"))[0]
+
+
+def snapshot_reload(spark, root, out: str | None = None):
+    out = out or scratch_path(spark, "snapshot")
+    PUB.snapshot_export(spark, Marketplace(spark, root), out)
+    return W.read_snapshot(spark, f"{out}/recommendations", PUB.RECOMMENDATION_DOC_DDL)
