@@ -54,22 +54,28 @@ def score_tokens(text: Column | str, lexicon: Lexicon = DEFAULT_LEXICON) -> Colu
     for p in lexicon.phrases:
         phrase_hits = phrase_hits + F.when(F.instr(t, p) > 0, 2).otherwise(0)
 
-    def negated(i: Column) -> Column:
-        cond = F.lit(False)
-        for back in range(1, lexicon.window + 1):
-            cond = cond | ((i >= back) & _in(lexicon.negators, F.get(tokens, i - back)))
-        return cond
-
-    def contribution(tok: Column, i: Column) -> Column:
+    n = F.size(tokens)
+    # Token i with its `window` predecessors ('' before the start), zipped once per row so no
+    # per-token expression re-reads the array.
+    shifted = [
+        F.concat(F.array(*[F.lit("")] * back), F.slice(tokens, 1, F.greatest(n - back, F.lit(0)))).alias(f"p{back}")
+        for back in range(1, lexicon.window + 1)
+    ]
+    zipped = F.arrays_zip(tokens.alias("w"), *shifted)
+
+    def contribution(z: Column) -> Column:
+        tok = z["w"]
         skip = _in(lexicon.phrases, tok)
         pos = _in(lexicon.positive, tok)
         neg = _in(lexicon.negative, tok)
-        flip = negated(i)
+        flip = F.lit(False)
+        for back in range(1, lexicon.window + 1):
+            flip = flip | _in(lexicon.negators, z[f"p{back}"])
         # +1 on the positive side is encoded as 1, on the negative side as -1, no match as 0.
         side = F.when(skip, 0).when(pos, 1).when(neg, -1).otherwise(0)
         return F.when(flip, -side).otherwise(side)
 
-    sides = F.transform(tokens, contribution)
+    sides = F.transform(zipped, contribution)
     n_pos = F.size(F.filter(sides, lambda x: x == 1))
     n_neg = F.size(F.filter(sides, lambda x: x == -1)) + phrase_hits
     total = n_pos + n_neg
