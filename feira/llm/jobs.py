@@ -5,10 +5,14 @@ Each function takes (spark, root), like the other jobs of this library.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feira.llm.bpe_automaton import verify_round_trip
 from feira.llm.packing import pack_documents
+from feira.llm.quality_ranking import fit_quality, score_quality
+from feira.llm.token_attribution import count_section_tokens
+from feira.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -16,6 +20,40 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def labels(spark: SparkSession, root: str, column: str) -> DataFrame:
+    """doc_id and one of the labels quality and toxic."""
+    return spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col(column).alias("label"))
+
+
+def fold(parts: int) -> Column:
+    """The part, out of `parts`, that a document belongs to for training and testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def section_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every line of every document, from one encoding of the whole document."""
+    return count_section_tokens(documents(spark, root))
+
+
+def toxicity_model(spark: SparkSession, root: str) -> ToxicityModel:
+    """Toxicity weights learned from the labelled documents outside the held-out fold 0 of 5."""
+    return fit_toxicity(documents(spark, root), labels(spark, root, "toxic").filter(fold(5) != 0))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; fold 0 of 5 is held out from training."""
+    scored = score_toxicity(documents(spark, root), toxicity_model(spark, root))
+    return scored.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document; fold 1 of 3 is held out from training."""
+    found = documents(spark, root)
+    model = fit_quality(found, labels(spark, root, "quality").filter(fold(3) != 1))
+    return score_quality(found, model).select(
+        "doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every document encoded and decoded by the token automaton."""
     return verify_round_trip(documents(spark, root))
