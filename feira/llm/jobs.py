@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.llm.bpe_automaton import verify_round_trip
+from feira.llm.line_dedup import repeated_lines
 from feira.llm.packing import pack_documents
 from feira.llm.quality_ranking import fit_quality, score_quality
+from feira.llm.simhash import near_duplicates
+from feira.llm.substring_dedup import repeated_passages
 from feira.llm.token_attribution import count_section_tokens
 from feira.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
@@ -62,3 +65,18 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
     """Every document packed into training sequences of 4096 tokens."""
     return pack_documents(documents(spark, root))
+
+
+def line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that one with a smaller id holds."""
+    return repeated_lines(documents(spark, root))
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document."""
+    return near_duplicates(documents(spark, root))
+
+
+def substring_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that one with a smaller id has."""
+    return repeated_passages(documents(spark, root))
