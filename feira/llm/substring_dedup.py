@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 
 from feira.llm.arrow import map_batches, utf8
@@ -28,30 +28,34 @@ from feira.llm.shared_keys import keys_in_other_documents, with_keys
 WINDOW, PERIOD, COVER = 13, 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
 
-#: Hashed words that a worker keeps at most; it forgets them all when full.
-REMEMBERED_WORDS = 1_000_000
+#: Odd multipliers of the rolling sums behind the hashes of words, anchors and windows.
+WORD_FACTOR, ANCHOR_FACTOR, WINDOW_FACTOR = (
+    np.uint64(0xA0761D6478BD642F), np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 
-#: Odd multipliers of the rolling sums behind the hashes of anchors and windows.
-ANCHOR_FACTOR, WINDOW_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
+#: What each byte adds to a word's sum.
+BYTE_VALUES = np.random.default_rng(0).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
-class WordHashes(dict):
-    """64-bit hashes of words."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        found = xxhash.xxh3_64_intdigest(word)
-        if len(word) <= 64:
-            self[word] = found
-        return found
+@lru_cache(maxsize=2)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of WORD_FACTOR and of its inverse modulo 2**64."""
+    back = np.uint64(pow(int(WORD_FACTOR), -1, 1 << 64))
+    return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, x)])) for x in (WORD_FACTOR, back))
 
 
-HASHES = WordHashes()
-
-
-def hash_words(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+def hash_words(text: bytes) -> np.ndarray:
+    """64-bit hashes of a text's words, from running sums over its bytes."""
+    if not text:
+        return np.zeros(0, np.uint64)
+    values = np.frombuffer(text, np.uint8)
+    edges = np.diff(np.concatenate([[True], WHITE[values], [True]]).astype(np.int8))
+    starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+    up, down = powers(1 << max(16, len(text).bit_length()))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_VALUES[values] * up[:len(values)])])
+    found = (sums[ends] - sums[starts]) * down[starts]
+    return found ^ found >> np.uint64(32)
 
 
 def hash_windows(words: np.ndarray, starts: np.ndarray, length: int, factor: np.uint64) -> np.ndarray:
@@ -69,11 +73,11 @@ def anchor_starts(n_words: int) -> np.ndarray:
     return starts[starts <= n_words - ANCHOR]
 
 
-def windows_around(words: np.ndarray, anchors: list[bytes]) -> np.ndarray:
+def windows_around(words: np.ndarray, anchors: bytes) -> np.ndarray:
     """Starts of the windows that hold one of these anchors, given by the high halves of their hashes."""
     starts = anchor_starts(len(words))
     high = (hash_windows(words, starts, ANCHOR, ANCHOR_FACTOR) >> np.uint64(32)).astype("<u4")
-    found = starts[np.isin(high, np.frombuffer(b"".join(anchors), "<u4"))]
+    found = starts[np.isin(high, np.frombuffer(anchors, "<u4"))]
     near = np.unique(found[:, None] - np.arange(PERIOD))
     return near[(near >= 0) & (near <= len(words) - WINDOW)]
 
@@ -86,25 +90,24 @@ def covered(n_words: int, starts: np.ndarray) -> np.ndarray:
     return np.cumsum(edges)[:n_words] > 0
 
 
-def repeated_words(words: list[bytes], windows: list[bytes] | None) -> np.ndarray:
+def repeated_words(text: bytes, windows: bytes) -> np.ndarray:
     """Which words go, given the hashes of the document's windows that an earlier one has."""
-    if not windows:
-        return np.zeros(len(words), bool)
-    hashed, starts = hash_words(words), np.arange(len(words) - WINDOW + 1)
-    found = np.isin(hash_windows(hashed, starts, WINDOW, WINDOW_FACTOR), np.frombuffer(b"".join(windows), "<u8"))
+    words = hash_words(text)
+    starts = np.arange(len(words) - WINDOW + 1)
+    found = np.isin(hash_windows(words, starts, WINDOW, WINDOW_FACTOR), np.frombuffer(windows, "<u8"))
     return covered(len(words), starts[found])
 
 
 def _anchors(batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
     for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-        words = text.split()
+        words = hash_words(text)
         if len(words) >= WINDOW:
-            yield doc_id, hash_windows(hash_words(words), anchor_starts(len(words)), ANCHOR, ANCHOR_FACTOR)
+            yield doc_id, hash_windows(words, anchor_starts(len(words)), ANCHOR, ANCHOR_FACTOR)
 
 
 def _windows(batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
     for doc_id, text, anchors in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()):
-        words = hash_words(text.split())
+        words = hash_words(text)
         yield doc_id, hash_windows(words, windows_around(words, anchors), WINDOW, WINDOW_FACTOR)
 
 
@@ -129,8 +132,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         rows = []
         for text, windows in zip(utf8(batch.column(1)), batch.column(2).to_pylist()):
             words = text.split()
-            gone = repeated_words(words, windows)
-            kept = words if not gone.any() else [word for word, out in zip(words, gone.tolist()) if not out]
+            kept = [w for w, gone in zip(words, repeated_words(text, windows).tolist()) if not gone] if windows else words
             rows.append((len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
         return pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))],
                                           ["doc_id", "n_words", "n_removed", "kept_sha256"])
@@ -156,10 +158,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     return map_batches(with_repeated_windows(documents), rewrite, documents.schema)
 
 
-def cut_words(text: bytes, windows: list[bytes]) -> bytes:
+def cut_words(text: bytes, windows: bytes) -> bytes:
     """The text without its repeated words, each taken out with the white space after it."""
     words = text.split()
-    gone, out, at, kept_to = repeated_words(words, windows), [], 0, 0
+    gone, out, at, kept_to = repeated_words(text, windows), [], 0, 0
     for word, removed, before in zip(words, gone.tolist(), [False, *gone.tolist()]):
         start = text.index(word, at)
         if removed and not before:

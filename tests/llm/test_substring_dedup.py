@@ -73,6 +73,6 @@ def test_null_ids_come_last_and_empty_tables_stay_empty(spark):
 def test_other_text_keeps_its_white_space():
     from feira.llm.substring_dedup import WINDOW_FACTOR, hash_windows, hash_words
     words = [b"%d" % k for k in range(13)]
-    window = hash_windows(hash_words(words), np.array([0]), 13, WINDOW_FACTOR).tobytes()
-    assert cut_words(b" a\n b  " + b" ".join(words) + b" \n c\td ", [window]) == b" a\n b  c\td "
-    assert cut_words(b"a  " + b"  ".join(words) + b"\n", [window]) == b"a  "
+    window = hash_windows(hash_words(b" ".join(words)), np.array([0]), 13, WINDOW_FACTOR).tobytes()
+    assert cut_words(b" a\n b  " + b" ".join(words) + b" \n c\td ", window) == b" a\n b  c\td "
+    assert cut_words(b"a  " + b"  ".join(words) + b"\n", window) == b"a  "
