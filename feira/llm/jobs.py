@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from feira.llm.bpe_automaton import verify_round_trip
 from feira.llm.line_dedup import repeated_lines
+from feira.llm.outliers import judge_documents
 from feira.llm.packing import pack_documents
 from feira.llm.quality_ranking import fit_quality, score_quality
 from feira.llm.simhash import near_duplicates
+from feira.llm.spot_signatures import compare_with_edits
 from feira.llm.substring_dedup import repeated_passages
 from feira.llm.token_attribution import count_section_tokens
 from feira.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -80,3 +82,13 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that one with a smaller id has."""
     return repeated_passages(documents(spark, root))
+
+
+def quality_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Every document judged by fixed rules and against its own language and source."""
+    return judge_documents(documents(spark, root))
+
+
+def spot_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, of an edited version, and how near both and the next one are."""
+    return compare_with_edits(documents(spark, root))
