@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Money text: optional minus, digits, optionally a dot and one or two digits.
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # Integer text: optional sign and digits (surrounding blanks are tolerated by the cast).
-INT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+INT_PATTERN = r"^\s*[+-]?[0-9]+\s*\z"
 # Zoneless timestamp text, exactly 'yyyy-MM-dd HH:mm:ss' with in-range clock fields.
-TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 # Leading and trailing white space: space, tab, CR, LF.
 EDGE_WS_PATTERN = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
@@ -53,21 +53,12 @@ def integer(c: Column | str) -> Column:
 def timestamp(c: Column | str) -> Column:
     """Parse 'yyyy-MM-dd HH:mm:ss' into TIMESTAMP_NTZ; other forms and impossible dates give NULL.
 
-    Built from the matched fields with try_make_timestamp_ntz, so the result
-    does not depend on the session time zone.
+    The type has no zone, so the result does not depend on that of the session.
     """
     c = col_of(c)
-    ok = c.rlike(TS_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TS_PATTERN, i).cast("int")
-
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    return F.when(c.rlike(TS_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def is_decimal_text(c: Column | str) -> Column:
     """True when text is a plain decimal number: optional sign, digits, optional dot and digits."""
-    return col_of(c).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+    return col_of(c).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")

@@ -4,7 +4,7 @@ Rules: empty folded text scores NULL. Each negative phrase found as a
 substring of the folded text adds 2 to the negative count, once however often
 it occurs. Each token in the positive list adds 1 to the positive side (in the
 negative list: to the negative side), or to the opposite side when either of
-the two preceding tokens is a negator; a token equal to a phrase is skipped.
+the two preceding tokens is a negator. Words of a phrase count again as tokens.
 The score is (pos - neg) / (pos + neg), 0.0 when nothing matched, rounded
 half-up to 4 places.
 
@@ -65,14 +65,13 @@ def score_tokens(text: Column | str, lexicon: Lexicon = DEFAULT_LEXICON) -> Colu
 
     def contribution(z: Column) -> Column:
         tok = z["w"]
-        skip = _in(lexicon.phrases, tok)
         pos = _in(lexicon.positive, tok)
         neg = _in(lexicon.negative, tok)
         flip = F.lit(False)
         for back in range(1, lexicon.window + 1):
             flip = flip | _in(lexicon.negators, z[f"p{back}"])
         # +1 on the positive side is encoded as 1, on the negative side as -1, no match as 0.
-        side = F.when(skip, 0).when(pos, 1).when(neg, -1).otherwise(0)
+        side = F.when(pos, 1).when(neg, -1).otherwise(0)
         return F.when(flip, -side).otherwise(side)
 
     sides = F.transform(zipped, contribution)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,10 +62,13 @@ def leakage_audit(holdout: DataFrame, inter: DataFrame, train: DataFrame, train_
     return in_train.withColumn("_one", F.lit(1)).join(one(leaked), "_one").join(one(never), "_one").drop("_one")
 
 
+# What Spark raises for a table that isn't there, or a folder without a file to read a schema from.
+MISSING_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 # Required columns of each published serving table.
 SERVING_FIELDS = {
-    "monthly_gmv": ["purchase_month", "orders", "gmv", "items"],
-    "state_revenue": ["customer_state", "orders", "revenue", "avg_order_value"],
+    "monthly_gmv": ["purchase_month", "orders", "gmv", "items", "avg_paid_per_line"],
+    "state_revenue": ["customer_state", "orders", "revenue", "avg_order_value", "avg_line_revenue"],
     "delivery_performance": ["customer_state", "delivered_orders", "avg_delivery_days", "late_orders", "late_pct"],
     "payment_distribution": ["payment_type", "transactions", "total_value", "avg_value", "avg_installments"],
     "review_distribution": ["review_score", "reviews", "pct"],
@@ -84,7 +88,9 @@ def check_serving_tables(spark: SparkSession, root: str, fields: dict[str, list[
         path = f"{root.rstrip('/')}/{name}"
         try:
             df = spark.read.parquet(path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() not in MISSING_TABLE:
+                raise
             rows.append((name, 0, sorted(required), 0, False))
             continue
         missing = sorted(set(required) - set(df.columns))

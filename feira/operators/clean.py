@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.functions.numeric import round_half_up
+from feira.functions.numeric import mean, round_half_up
 from feira.functions.parse import integer, money, strip_to_null, strip_ws, timestamp, MONEY_TYPE
 
 ORDER_TS_COLUMNS = (
@@ -129,7 +129,7 @@ def order_review_rollup(reviews_raw: DataFrame) -> DataFrame:
     """Per order: mean valid review score (2 places) and the number of distinct reviews."""
     r = valid_reviews(by_order(reviews_raw))
     return r.groupBy("order_id").agg(
-        round_half_up(F.avg("score"), 2).alias("avg_review_score"),
+        round_half_up(mean("score", 2), 2).alias("avg_review_score"),
         F.count(F.lit(1)).alias("review_count"),
     )
 

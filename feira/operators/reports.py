@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feira.functions.numeric import money_ratio, ratio, round_half_up
+from feira.functions.numeric import mean, money_ratio, ratio, round_half_up
 from feira.functions.parse import integer, money, strip_to_null, strip_ws, timestamp
 from feira.operators.clean import (
     clean_items,
@@ -74,7 +74,7 @@ def monthly_gmv(fact: DataFrame) -> DataFrame:
             F.count_distinct("order_id").alias("orders"),
             round_half_up(F.sum("line_revenue"), 2).alias("gmv"),
             F.count(F.lit(1)).alias("items"),
-            round_half_up(F.avg("order_value"), 2).alias("avg_paid_per_line"),
+            round_half_up(mean("order_value", 2), 2).alias("avg_paid_per_line"),
         )
     )
 
@@ -85,7 +85,7 @@ def category_revenue(fact: DataFrame, top_n: int | None = 15) -> DataFrame:
         delivered(fact)
         .filter("has_product")
         .groupBy("category")
-        .agg(F.count(F.lit(1)).alias("items_sold"), F.sum("line_revenue").alias("rev"), F.avg("price").alias("p"))
+        .agg(F.count(F.lit(1)).alias("items_sold"), F.sum("line_revenue").alias("rev"), mean("price", 2).alias("p"))
     )
     agg = _top(agg, top_n, F.desc_nulls_last("rev"), "category")
     return agg.select(
@@ -101,7 +101,7 @@ def category_stats(fact: DataFrame, top_n: int | None = None, fill: float | None
         .agg(
             F.count(F.lit(1)).alias("items_sold"),
             F.sum("line_revenue").alias("rev"),
-            F.avg(F.col("avg_review_score").cast("decimal(12,2)")).alias("r"),
+            mean(F.col("avg_review_score").cast("decimal(12,2)"), 2).alias("r"),
         )
     )
     agg = _top(agg, top_n, F.desc_nulls_last("rev"), "category")
@@ -119,7 +119,7 @@ def state_revenue(fact: DataFrame, top_n: int | None = None) -> DataFrame:
         .agg(
             F.count_distinct("order_id").alias("orders"),
             F.sum("line_revenue").alias("rev"),
-            F.avg("line_revenue").alias("per_line"),
+            mean("line_revenue", 2).alias("per_line"),
         )
     )
     agg = _top(agg, top_n, F.desc_nulls_last("rev"), "customer_state")
@@ -142,8 +142,8 @@ def payment_distribution(payments_raw: DataFrame) -> DataFrame:
     return p.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("transactions"),
         round_half_up(F.sum("value"), 2).alias("total_value"),
-        round_half_up(F.avg("value"), 2).alias("avg_value"),
-        round_half_up(F.avg(F.col("inst").cast("decimal(12,0)")), 2).alias("avg_installments"),
+        round_half_up(mean("value", 2), 2).alias("avg_value"),
+        round_half_up(mean(F.col("inst").cast("decimal(12,0)"), 2), 2).alias("avg_installments"),
     )
 
 
@@ -152,7 +152,7 @@ def revenue_by_payment_type(fact: DataFrame) -> DataFrame:
     return fact.groupBy("payment_type").agg(
         F.count_distinct("order_id").alias("orders"),
         round_half_up(F.sum("line_revenue"), 2).alias("revenue"),
-        round_half_up(F.avg("order_value"), 2).alias("avg_paid_per_line"),
+        round_half_up(mean("order_value", 2), 2).alias("avg_paid_per_line"),
     )
 
 
@@ -170,7 +170,7 @@ def delivery_performance(
     j = o.join(distinct_customers(customers_raw), "customer_id", "inner")
     agg = j.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
-        F.avg(F.col("delivery_days").cast("decimal(12,0)")).alias("d"),
+        mean(F.col("delivery_days").cast("decimal(12,0)"), 1).alias("d"),
         F.sum("is_late").cast("bigint").alias("late_orders"),
     )
     agg = agg.filter(F.col("delivered_orders") > min_orders).select(
@@ -203,7 +203,7 @@ def delivery_performance_by_line(
         raise ValueError(f"day_mode must be 'calendar' or 'elapsed', not {day_mode!r}")
     agg = f.groupBy("customer_state").agg(
         F.count_distinct("order_id").alias("orders"),
-        F.avg(F.col("delivery_days").cast("decimal(12,0)")).alias("d"),
+        mean(F.col("delivery_days").cast("decimal(12,0)"), 1).alias("d"),
         F.sum("is_late").alias("late_lines"),
     )
     agg = agg.filter(F.col("orders") > min_orders).select(
@@ -311,7 +311,7 @@ def review_by_lateness(fact: DataFrame) -> DataFrame:
     f = fact.filter(F.col("avg_review_score").isNotNull() & F.col("delivery_days").isNotNull())
     return f.groupBy(F.when(F.col("is_late") == 1, "late").otherwise("on_time").alias("delivery")).agg(
         F.count(F.lit(1)).alias("items"),
-        round_half_up(F.avg(F.col("avg_review_score").cast("decimal(12,2)")), 2).alias("avg_review_score"),
+        round_half_up(mean(F.col("avg_review_score").cast("decimal(12,2)"), 2), 2).alias("avg_review_score"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feira.functions.numeric import ratio, round_half_up
+from feira.functions.numeric import mean, ratio, round_half_up
 from feira.functions.parse import money
 from feira.functions.sentiment import DEFAULT_LEXICON, Lexicon, score_tokens
 from feira.functions.text import has_text, normalize_text
@@ -44,7 +44,7 @@ def review_sentiment_scores(
 def sentiment_summary(scored: DataFrame, by: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Mean (4 places) and count of non-NULL scores, overall (one row, zeros when empty) or per `by`."""
     agg = (scored.groupBy(*by) if by else scored).agg(
-        F.avg(F.col("sentiment_score").cast("decimal(10,4)")).alias("m"), F.count("sentiment_score").alias("count")
+        mean(F.col("sentiment_score").cast("decimal(10,4)"), 4).alias("m"), F.count("sentiment_score").alias("count")
     )
     return agg.select(
         *by,
@@ -100,7 +100,7 @@ def product_sentiment(attributed: DataFrame, products_raw: DataFrame, translatio
     agg = a.groupBy("product_id").agg(
         F.sum("sw").alias("sw"), F.sum("w").alias("sumw"), F.count_distinct("order_id").alias("review_count")
     )
-    score = F.when(F.col("sumw") != 0, F.round(F.try_divide(F.col("sw"), F.col("sumw")), 4).cast("double")).otherwise(
+    score = F.when(F.col("sumw") != 0, F.round(F.round(F.col("sw").cast("double") / F.col("sumw").cast("double"), 12), 4)).otherwise(
         F.lit(0.0)
     )
     cats = resolve_category(products_raw, translation_raw).select("product_id", "category")
@@ -116,7 +116,7 @@ def product_sentiment_stats(ps: DataFrame) -> DataFrame:
     """One row: products, mean (4 places), minimum and maximum sentiment score."""
     return ps.agg(
         F.count(F.lit(1)).alias("products"),
-        round_half_up(F.avg(F.col("sentiment_score").cast("decimal(10,4)")), 4).alias("mean_score"),
+        round_half_up(mean(F.col("sentiment_score").cast("decimal(10,4)"), 4), 4).alias("mean_score"),
         F.min("sentiment_score").alias("min_score"),
         F.max("sentiment_score").alias("max_score"),
     )

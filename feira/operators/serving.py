@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feira.functions.numeric import ratio, round_half_up
+from feira.functions.numeric import mean, ratio, round_half_up
 
 
 def _one(df: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def delivery_insight(performance: DataFrame) -> DataFrame:
     ))
     a = performance.agg(
         F.count(F.lit(1)).alias("states"),
-        F.avg(F.col("avg_delivery_days").cast("decimal(12,1)")).alias("m"),
+        mean(F.col("avg_delivery_days").cast("decimal(12,1)"), 1).alias("m"),
         worst.alias("w"),
     )
     return a.select(
@@ -82,7 +82,7 @@ def delivery_insight(performance: DataFrame) -> DataFrame:
 
 
 def leaderboard(table: DataFrame, by: str, n: int, key: str, label: str | None = None) -> DataFrame:
-    """The n rows with the largest `by` (ties by `key`), numbered 1..n, with a display label.
+    """The n rows with the largest `by` (ties by `key`), numbered 1..n: key, category if there is one, `by` and a label.
 
     label 'product': first 16 characters of product_id, '... (', category, ')'. Otherwise the key itself.
     """
@@ -93,7 +93,8 @@ def leaderboard(table: DataFrame, by: str, n: int, key: str, label: str | None =
         lab = F.concat(F.substring("product_id", 1, 16), F.lit("... ("), F.col("category"), F.lit(")"))
     else:
         lab = F.col(key).cast("string")
-    return top.select("position", *[c for c in table.columns], lab.alias("label"))
+    shown = [c for c in dict.fromkeys((key, "category", by)) if c in table.columns]
+    return top.select("position", *shown, lab.alias("label"))
 
 
 def customer_recommendations(docs: DataFrame, customer_id: str, categories: DataFrame) -> DataFrame:
@@ -141,6 +142,6 @@ def high_score_products(docs: DataFrame, min_score: float = 4.0, n: int = 5) ->
     e = docs.select(F.inline("recommendations")).filter(F.col("score") > min_score)
     agg = e.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("customers"),
-        round_half_up(F.avg(F.col("score").cast("decimal(12,4)")), 3).alias("avg_score"),
+        round_half_up(mean(F.col("score").cast("decimal(12,4)"), 3), 3).alias("avg_score"),
     )
     return agg.orderBy(F.desc("customers"), "product_id").limit(n)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from feira.functions.numeric import cents, money_ratio, ratio, round_half_up
+from feira.functions.numeric import cents, mean, money_ratio, ratio, round_half_up
 from feira.functions.parse import integer, money, strip_to_null, strip_ws, timestamp
 from feira.functions.sentiment import DEFAULT_LEXICON, Lexicon, score_tokens
 from feira.functions.text import has_text, normalize_text
@@ -69,8 +69,8 @@ def payment_totals_stream(
     agg = p.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("value").alias("t"),
-        F.avg("value").alias("a"),
-        F.avg("inst").alias("i"),
+        mean("value", 2).alias("a"),
+        mean("inst", 2).alias("i"),
     ).select(
         "payment_type", "transactions",
         round_half_up("t", 2).alias("total_value"),
@@ -96,7 +96,7 @@ def review_daily_sentiment_stream(
         F.count(F.lit(1)).alias("reviews"),
         F.count_if("has_text").alias("reviews_with_text"),
         F.count("score").alias("scored"),
-        F.avg(F.col("score").cast("decimal(10,4)")).alias("m"),
+        mean(F.col("score").cast("decimal(10,4)"), 4).alias("m"),
     ).select("review_day", "reviews", "reviews_with_text", "scored", round_half_up("m", 4).alias("mean_sentiment"))
     return _start(agg, "complete", checkpoint, _replace_table(output), available_now)
 
