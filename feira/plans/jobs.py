@@ -17,8 +17,11 @@ from feira.functions.sentiment import DEFAULT_LEXICON
 from feira.operators import als as A
 from feira.operators import checks as K
 from feira.operators import clean as C
+from feira.operators import orders as O
+from feira.operators import places as L
 from feira.operators import recommend as R
 from feira.operators import reports as B
+from feira.operators import sellers as V
 from feira.operators import sentiment as N
 from feira.operators import serving as S
 from feira.plans import als_job as ALSJ
@@ -130,6 +133,43 @@ def top_products(spark, root):
     return B.top_products(_fact(spark, root))
 
 
+# ---- sellers, places and whole orders --------------------------------------------------------
+
+def seller_performance(spark, root):
+    return V.seller_performance(_fact(spark, root), Marketplace(spark, root).sellers)
+
+
+def customer_state_mix(spark, root):
+    return V.customer_state_mix(_fact(spark, root), Marketplace(spark, root).sellers)
+
+
+def zip_locations(spark, root):
+    return L.zip_locations(Marketplace(spark, root).geolocation)
+
+
+def delivery_by_distance(spark, root, band_km: int = 250):
+    m = Marketplace(spark, root)
+    return L.delivery_by_distance(C.build_fact_from(m), m.order_headers, m.customers, m.sellers, m.geolocation, band_km)
+
+
+def order_payment_reconciliation(spark, root, tolerance: float = 0):
+    m = Marketplace(spark, root)
+    return O.order_payment_reconciliation(m.order_headers, m.order_items, m.order_payments, tolerance)
+
+
+def fulfilment_stage_times(spark, root):
+    return O.fulfilment_stage_times(Marketplace(spark, root).order_headers)
+
+
+def customer_cohorts(spark, root):
+    m = Marketplace(spark, root)
+    return O.customer_cohorts(m.order_headers, m.customers)
+
+
+def products_bought_together(spark, root):
+    return O.products_bought_together(_fact(spark, root))
+
+
 # ---- sentiment ------------------------------------------------------------------------------
 
 def review_text_normalize(spark, root):
