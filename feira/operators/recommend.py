@@ -3,11 +3,10 @@
 A customer is a customer_unique_id; interactions are delivered fact lines of
 known customers. The recommenders walk each customer's categories in
 alphabetical order taking unbought products in rank order, then fill from the
-global ranking. Instead of pairing customers with whole categories, the walk
-is a bounded equi-join: a customer needs at most P + e products from a
-category (P the pool size, e the customer's excluded products there) and at
-most 2P + E from the global list (E all excluded products), so ranks beyond
-that are never joined. Work grows with customers x P plus exclusions.
+global ranking. Each category's best products are one ordered array, joined once
+per customer and category. A customer who excludes e products finds the next P
+among the first P + e, so arrays end where the customer with the most exclusions
+needs them to, and work grows with customers x P plus exclusions.
 """
 
 from __future__ import annotations
@@ -20,9 +19,6 @@ from pyspark.sql import functions as F
 from feira.functions.numeric import ratio, round_half_up
 from feira.operators.ranking import positions
 
-# A ranking head with at most this many rows is broadcast; a longer one is shuffle-joined.
-BROADCAST_ROWS = 2_000_000
-
 MODEL_BASELINE = "popularity_category_affinity"
 MODEL_SENTIMENT = "nlp_sentiment_popularity"
 
@@ -163,10 +159,13 @@ def ranking_features(inter: DataFrame, sentiment: DataFrame, w_pop: float = 0.6,
     )
 
 
-def category_product_ranks(features: DataFrame) -> DataFrame:
+RANKINGS = ("popularity", "nlp")
+
+
+def category_product_ranks(features: DataFrame, rankings: tuple[str, ...] = RANKINGS) -> DataFrame:
     """Ranks within category and over all products, by popularity and by nlp_score."""
     out = []
-    for ranking in ("popularity", "nlp"):
+    for ranking in rankings:
         in_cat, overall = rank_products(features, ranking)
         out.append(in_cat.select(F.lit(ranking).alias("ranking"), F.lit("category").alias("scope"), "product_id", "category", "rank"))
         out.append(
@@ -181,12 +180,6 @@ def category_product_ranks(features: DataFrame) -> DataFrame:
     return res
 
 
-def _head_join(cand: DataFrame, head: DataFrame, on: list[str]) -> DataFrame:
-    """Join candidates to a ranking head; broadcast only when the head's row count is under the bound."""
-    n = head.count()
-    return cand.join(F.broadcast(head) if n <= BROADCAST_ROWS else head, on, "inner")
-
-
 def category_walk(
     customer_categories: DataFrame,
     exclude: DataFrame,
@@ -201,47 +194,31 @@ def category_walk(
     cat_ranks: (category, rank, product_id); global_ranks: (rank, product_id).
     """
     cust = "customer_unique_id"
-    prod_cat = cat_ranks.select("product_id", "category")
-    excl = exclude.select(cust, "product_id").distinct()
-    e_cat = excl.join(prod_cat, "product_id", "inner").groupBy(cust, "category").agg(F.count(F.lit(1)).alias("e"))
-    cc = customer_categories.select(cust, "category").distinct().join(e_cat, [cust, "category"], "left")
-    need = F.lit(pool) + F.coalesce(F.col("e"), F.lit(0))
-    slots = cc.select(cust, "category", F.explode(F.sequence(F.lit(1), need.cast("int"))).alias("rank"))
-    max_cat = scalars(cc.agg(F.max(need).alias("m"))).get("m") or pool
-    cat_head = cat_ranks.filter(F.col("rank") <= int(max_cat)).select("category", "rank", "product_id")
-    from_cat = _head_join(slots, cat_head, ["category", "rank"]).join(excl, [cust, "product_id"], "left_anti")
-    w = Window.partitionBy(cust).orderBy("category", "rank")
-    picked = from_cat.withColumn("_i", F.row_number().over(w)).filter(F.col("_i") <= pool)
-    picked = picked.select(cust, "product_id", F.lit(0).alias("_tier"), "category", "rank")
-
-    # Global fill for customers the categories left short.
-    e_all = excl.groupBy(cust).agg(F.count(F.lit(1)).alias("e_all"))
-    taken = picked.groupBy(cust).agg(F.count(F.lit(1)).alias("t"))
-    short = (
-        customer_categories.select(cust).distinct()
-        .join(taken, cust, "left")
-        .join(e_all, cust, "left")
-        .select(cust, F.coalesce("t", F.lit(0)).alias("t"), F.coalesce("e_all", F.lit(0)).alias("e_all"))
-        .filter(F.col("t") < pool)
+    none = F.array().cast("array<string>")
+    in_order = F.array_sort(F.collect_list(F.struct("rank", "product_id")))["product_id"]
+    excluded = exclude.groupBy(cust).agg(F.collect_set("product_id").alias("excluded"))
+    # Whoever excludes the most products reaches furthest down a ranking.
+    furthest = F.coalesce(excluded.agg(F.max(F.size("excluded"))).scalar(), F.lit(0)) + pool
+    best = cat_ranks.filter(F.col("rank") <= furthest).groupBy("category").agg(in_order.alias("best"))
+    best_of_all = F.coalesce(global_ranks.filter(F.col("rank") <= furthest).agg(in_order).scalar(), none)
+
+    reach = F.size("excluded") + pool
+    picks = F.slice(F.array_except(F.slice("best", 1, reach), F.col("excluded")), 1, pool)
+    walks = (
+        customer_categories.select(cust, "category").distinct()
+        .join(excluded, cust, "left")
+        .join(best, "category")
+        .withColumn("excluded", F.coalesce("excluded", none))
+        .groupBy(cust)
+        .agg(F.array_sort(F.collect_list(F.struct("category", picks.alias("picks")))).alias("walk"),
+             F.first("excluded").alias("excluded"))
+        .withColumn("taken", F.slice(F.flatten(F.col("walk")["picks"]), 1, pool))
     )
-    glob_need = F.lit(pool) + F.col("t") + F.col("e_all")
-    max_glob = scalars(short.agg(F.max(glob_need).alias("m"))).get("m")
-    if max_glob is None:
-        filled = picked.limit(0)
-    else:
-        gslots = short.select(cust, "t", F.explode(F.sequence(F.lit(1), glob_need.cast("int"))).alias("rank"))
-        g_head = global_ranks.filter(F.col("rank") <= int(max_glob)).select("rank", "product_id")
-        g = (
-            _head_join(gslots, g_head, ["rank"])
-            .join(excl, [cust, "product_id"], "left_anti")
-            .join(picked.select(cust, "product_id"), [cust, "product_id"], "left_anti")
-        )
-        wg = Window.partitionBy(cust).orderBy("rank")
-        g = g.withColumn("_i", F.row_number().over(wg)).filter(F.col("_i") <= F.lit(pool) - F.col("t"))
-        filled = g.select(cust, "product_id", F.lit(1).alias("_tier"), F.lit(None).cast("string").alias("category"), "rank")
-    both = picked.unionByName(filled)
-    wp = Window.partitionBy(cust).orderBy("_tier", F.asc_nulls_first("category"), "rank")
-    return both.select(cust, "product_id", F.row_number().over(wp).alias("pool_pos"))
+    # The global ranking fills up what the categories left short.
+    fill = F.array_except(F.slice(best_of_all, 1, reach), F.concat("excluded", "taken"))
+    lists = walks.select(cust, F.slice(F.concat("taken", fill), 1, pool).alias("products"))
+    return lists.select(cust, F.posexplode("products").alias("pos", "product_id")).select(
+        cust, "product_id", (F.col("pos") + 1).alias("pool_pos"))
 
 
 def _ranks_of(ranks: DataFrame, ranking: str):

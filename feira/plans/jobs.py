@@ -247,13 +247,11 @@ def category_product_ranks(spark, root):
 
 
 def recommend_baseline(spark, root):
-    _, base, _ = P.full_recommendations(Marketplace(spark, root))
-    return base
+    return P.baseline_lists(P.full_features(Marketplace(spark, root), ("popularity",)))
 
 
 def recommend_sentiment(spark, root):
-    _, _, sent = P.full_recommendations(Marketplace(spark, root))
-    return sent
+    return P.sentiment_lists(P.full_features(Marketplace(spark, root), ("nlp",)))
 
 
 def recommend_cold_start(spark, root, by: str = "nlp", k: int = 10):
@@ -273,8 +271,8 @@ def evaluate_ranking(spark, root):
 
 def nest_recommendations(spark, root, generated_at: dt.datetime | None = None):
     m = Marketplace(spark, root)
-    f, _, sent = P.full_recommendations(m)
-    return R.nest_recommendations(sent, f.inter, R.MODEL_SENTIMENT, generated_at)
+    f = P.full_features(m, ("nlp",))
+    return R.nest_recommendations(P.sentiment_lists(f), f.inter, R.MODEL_SENTIMENT, generated_at)
 
 
 def flatten_recommendations(spark, root):
@@ -315,8 +313,8 @@ def leaderboard(spark, root):
 
 def _docs_and_categories(spark, root):
     m = Marketplace(spark, root)
-    f, _, sent = P.full_recommendations(m)
-    docs = R.nest_recommendations(sent, f.inter, R.MODEL_SENTIMENT)
+    f = P.full_features(m, ("nlp",))
+    docs = R.nest_recommendations(P.sentiment_lists(f), f.inter, R.MODEL_SENTIMENT)
     cats = C.resolve_category(m.products, m.category_translation)
     return m, f, docs, cats
 

@@ -87,7 +87,8 @@ def serving_aggregates_publish(spark: SparkSession, tables, out: str) -> DataFra
 def recommendation_documents(tables, generated_at: dt.datetime | None = None, k: int = 10):
     """(product_sentiment, baseline documents, sentiment documents) over full data."""
     generated_at = generated_at or dt.datetime.now().replace(microsecond=0)
-    f, base, sent = P.full_recommendations(tables, k)
+    f = P.full_features(tables)
+    base, sent = P.baseline_lists(f, k), P.sentiment_lists(f, k)
     base_docs = R.nest_recommendations(base, f.inter, R.MODEL_BASELINE, generated_at).withColumn(
         "recommendations", F.transform("recommendations", lambda e: F.struct(e["rank"].alias("rank"), e["product_id"].alias("product_id")))
     )

@@ -30,11 +30,12 @@ def build_features(
     reviews: DataFrame | None = None,
     w_pop: float = 0.6,
     w_sent: float = 0.4,
+    rankings: tuple[str, ...] = R.RANKINGS,
 ) -> Features:
-    """Product sentiment, blended scores and ranks from the given interactions and reviews."""
+    """Product sentiment, blended scores and the named rankings from the given interactions and reviews."""
     sentiment = freeze(product_sentiment_from(tables, lexicon, reviews))
     features = freeze(R.ranking_features(inter, sentiment, w_pop, w_sent))
-    ranks = freeze(R.category_product_ranks(features))
+    ranks = freeze(R.category_product_ranks(features, rankings))
     return Features(inter, sentiment, features, ranks)
 
 
@@ -50,15 +51,19 @@ def bought(inter: DataFrame) -> DataFrame:
     return inter.select("customer_unique_id", "product_id").distinct()
 
 
-def full_recommendations(tables, k: int = 10, pool_factor: int = 3, lexicon: Lexicon = DEFAULT_LEXICON):
-    """(features, baseline lists, sentiment lists) over full data, excluding each customer's bought products."""
-    inter = full_interactions(tables)
-    f = build_features(inter, tables, lexicon)
-    cc = customer_categories(inter)
-    excl = bought(inter)
-    base = R.recommend_baseline(cc, excl, f.ranks, k)
-    sent = R.recommend_sentiment(cc, excl, f.ranks, f.features, k, pool_factor)
-    return f, base, sent
+def full_features(tables, rankings: tuple[str, ...] = R.RANKINGS, lexicon: Lexicon = DEFAULT_LEXICON) -> Features:
+    """Features over full data, with only the rankings that the wanted lists need."""
+    return build_features(full_interactions(tables), tables, lexicon, rankings=rankings)
+
+
+def baseline_lists(f: Features, k: int = 10) -> DataFrame:
+    """Popularity lists without what the customer bought; needs the ranking 'popularity'."""
+    return R.recommend_baseline(customer_categories(f.inter), bought(f.inter), f.ranks, k)
+
+
+def sentiment_lists(f: Features, k: int = 10, pool_factor: int = 3) -> DataFrame:
+    """Sentiment-aware lists without what the customer bought; needs the ranking 'nlp'."""
+    return R.recommend_sentiment(customer_categories(f.inter), bought(f.inter), f.ranks, f.features, k, pool_factor)
 
 
 def compare_recommenders(
