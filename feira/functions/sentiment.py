@@ -32,9 +32,9 @@ class Lexicon:
     window: int = 2
 
 
-# Default Portuguese lexicon (folded words): positive words, negative words,
-# negators that flip the next two words, and negative two-word phrases.
-DEFAULT_LEXICON = Lexicon(
+# A short list of plain Portuguese words (folded), which the published figures are scored with: positive words,
+# negative words, negators that flip the next two words, and negative two-word phrases.
+CORE_LEXICON = Lexicon(
     positive=("excelente", "adorei", "gostei", "otimo", "lindo", "bom"),
     negative=("ruim", "defeito", "problema", "atrasado", "nao", "nem", "nunca", "nada"),
     negators=("nao", "nem", "nunca", "sem", "nada"),
@@ -42,12 +42,38 @@ DEFAULT_LEXICON = Lexicon(
 )
 
 
+# Everyday Portuguese of online shopping (folded), for reviews as people write them.
+SHOPPING_LEXICON = Lexicon(
+    positive=tuple("""
+        adorei adoramos adorou agradavel agradeco agil amei amou aprovado aprovada barato bacana bela belo boa boas bom
+        bons bonita bonitas bonito bonitos caprichado certinho confiavel confortavel correta corretamente correto
+        cuidadoso cumpriu delicado direitinho duravel eficaz eficiencia eficiente encantada encantado excelente
+        excelentes facil feliz fofo funciona funcionando gostamos gostando gostei gostoso gostou honesto impecavel
+        incrivel intacto legal linda lindas lindo lindos maravilha maravilhosa maravilhoso melhor obrigada
+        obrigado otima otimas otimo otimos parabens perfeita perfeitamente perfeito perfeitos pontual pontualidade
+        pratico rapida rapidamente rapidez rapidinho rapido recomendo resistente satisfeita satisfeito seguro show
+        sucesso super superou surpreendeu top util valeu
+    """.split()),
+    negative=tuple("""
+        abandono absurdo amassada amassado arranhado arrependi atrasada atrasado atrasou atraso cancelar cancelei caro
+        danificada danificado decepcao decepcionada decepcionado defeito defeituoso demora demorada demorado demorou
+        descaso descumpriu devolucao devolver devolvi diferente dificil engano enganosa errada errado estragado
+        estragou extraviado falha falhou falsificado falso falta faltando faltou feia feio fraco fragil fraude
+        horrivel incompleta incompleto infelizmente insatisfeita insatisfeito lamentavel lento lixo mancha manchado
+        mentira pessima pessimo pior porcaria prejuizo problema problemas quebrada quebrado quebrou rasgado rasgou
+        reclamacao reclamar ruim ruins sujo terrivel triste vergonha
+    """.split()),
+    negators=("nao", "nem", "nunca", "sem", "nada", "jamais"),
+    phrases=("nao recebi", "nao chegou", "nao veio", "nao entregaram", "nao foi entregue", "nao gostei", "nunca mais"),
+)
+
+
 def _in(values, c: Column) -> Column:
-    return F.array_contains(F.lit(list(values)) if values else F.array().cast("array<string>"), c)
+    return c.isin(*values) if values else F.lit(False)
 
 
-def score_tokens(text: Column | str, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
-    """Sentiment score of an already folded text (see module rules)."""
+def count_points(text: Column | str, lexicon: Lexicon = CORE_LEXICON) -> tuple[Column, Column]:
+    """Positive and negative points of an already folded text (see module rules)."""
     t = col_of(text)
     tokens = F.split(t, " ")
     phrase_hits = F.lit(0)
@@ -77,8 +103,14 @@ def score_tokens(text: Column | str, lexicon: Lexicon = DEFAULT_LEXICON) -> Colu
     sides = F.transform(zipped, contribution)
     n_pos = F.size(F.filter(sides, lambda x: x == 1))
     n_neg = F.size(F.filter(sides, lambda x: x == -1)) + phrase_hits
+    return n_pos, n_neg
+
+
+def score_tokens(text: Column | str, lexicon: Lexicon = CORE_LEXICON) -> Column:
+    """Sentiment score of an already folded text (see module rules)."""
+    n_pos, n_neg = count_points(text, lexicon)
     total = n_pos + n_neg
     score = F.when(total == 0, F.lit(0.0)).otherwise(
         F.round((n_pos - n_neg).cast("decimal(20,0)") / total.cast("decimal(20,0)"), 4).cast("double")
     )
-    return F.when(t == "", F.lit(None).cast("double")).otherwise(score)
+    return F.when(col_of(text) == "", F.lit(None).cast("double")).otherwise(score)

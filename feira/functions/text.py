@@ -11,8 +11,7 @@ the driver, from Python's unicodedata tables, into two column expressions:
   characters whose decomposition leaves several ASCII characters (fractions,
   ligatures, roman numerals, ...).
 
-Everything else non-ASCII is deleted. The result equals the Python fold for
-every character whose lower-case form is the same in Java and Python.
+Everything else non-ASCII is deleted.
 """
 
 from __future__ import annotations
@@ -83,12 +82,3 @@ def has_text(c: Column | str) -> Column:
     """True when the raw text is not NULL and holds a character other than white space."""
     c = col_of(c)
     return F.coalesce(c.rlike(_NOT_SPACE), F.lit(False))
-
-
-def fold_python(text: str | None) -> str:
-    """Plain-Python statement of the same fold, for tests and small checks."""
-    if not isinstance(text, str):
-        return ""
-    t = unicodedata.normalize("NFKD", text.lower()).encode("ascii", "ignore").decode("ascii")
-    t = re.sub(r"[^a-z0-9]", " ", t)
-    return re.sub(r" +", " ", t).strip()

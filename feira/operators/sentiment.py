@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from feira.functions.numeric import mean, ratio, round_half_up
 from feira.functions.parse import money
-from feira.functions.sentiment import DEFAULT_LEXICON, Lexicon, score_tokens
+from feira.functions.sentiment import CORE_LEXICON, SHOPPING_LEXICON, Lexicon, count_points, score_tokens
 from feira.functions.text import has_text, normalize_text
-from feira.operators.clean import by_order, resolve_category
+from feira.operators.clean import by_order, resolve_category, valid_reviews
 
 _WEIGHT = "decimal(30,18)"
 
@@ -34,7 +34,7 @@ def review_text_normalize(reviews_raw: DataFrame, text_col: str = "review_commen
 
 
 def review_sentiment_scores(
-    reviews_raw: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON, text_col: str = "review_comment_message"
+    reviews_raw: DataFrame, lexicon: Lexicon = CORE_LEXICON, text_col: str = "review_comment_message"
 ) -> DataFrame:
     """Per distinct review: has_text and the lexicon sentiment score in [-1, 1] (NULL for empty text)."""
     n = review_text_normalize(reviews_raw, text_col)
@@ -54,6 +54,26 @@ def sentiment_summary(scored: DataFrame, by: tuple[str, ...] | list[str] = ()) -
     )
 
 
+def lexicon_coverage(
+    reviews_raw: DataFrame, lexicon: Lexicon = SHOPPING_LEXICON, text_col: str = "review_comment_message"
+) -> DataFrame:
+    """Per star score: reviews with words, those in which the lexicon recognises any, and their mean sentiment.
+
+    Reviews without a valid star score form one NULL row.
+    """
+    texts = valid_reviews(reviews_raw).select("score", normalize_text(text_col).alias("text"))
+    positive, negative = count_points("text", lexicon)
+    scored = texts.select(
+        "score", (F.col("text") != "").alias("worded"), (positive + negative > 0).alias("known"),
+        score_tokens("text", lexicon).alias("sentiment"))
+    known = F.col("worded") & F.col("known")
+    return scored.groupBy(F.col("score").alias("review_score")).agg(
+        F.count_if("worded").alias("reviews_with_words"),
+        F.count_if(known).alias("recognised"),
+        mean(F.when(known, F.col("sentiment")), 4).alias("mean_sentiment"),
+    )
+
+
 def review_text_coverage(scored: DataFrame) -> DataFrame:
     """One row: reviews with text, all reviews, and the percentage with text."""
     one = scored.agg(F.count_if("has_text").alias("reviews_with_text"), F.count(F.lit(1)).alias("total_reviews"))
@@ -122,7 +142,7 @@ def product_sentiment_stats(ps: DataFrame) -> DataFrame:
     )
 
 
-def product_sentiment_from(tables, lexicon: Lexicon = DEFAULT_LEXICON, reviews: DataFrame | None = None) -> DataFrame:
+def product_sentiment_from(tables, lexicon: Lexicon = CORE_LEXICON, reviews: DataFrame | None = None) -> DataFrame:
     """product_sentiment over a table accessor; `reviews` replaces the review table (e.g. training reviews)."""
     r = tables["order_reviews"] if reviews is None else reviews
     scored = review_sentiment_scores(r, lexicon)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.functions.sentiment import DEFAULT_LEXICON
+from feira.functions.sentiment import CORE_LEXICON
 from feira.operators import als as A
 from feira.operators import checks as K
 from feira.operators import clean as C
@@ -177,7 +177,7 @@ def review_text_normalize(spark, root):
 
 
 def review_sentiment_scores(spark, root):
-    return N.review_sentiment_scores(Marketplace(spark, root).order_reviews, DEFAULT_LEXICON)
+    return N.review_sentiment_scores(Marketplace(spark, root).order_reviews, CORE_LEXICON)
 
 
 def sentiment_summary(spark, root):
@@ -188,6 +188,10 @@ def review_text_coverage(spark, root):
     return N.review_text_coverage(review_sentiment_scores(spark, root))
 
 
+def default_lexicon_coverage(spark, root):
+    return N.lexicon_coverage(Marketplace(spark, root).order_reviews)
+
+
 def attribute_sentiment(spark, root):
     m = Marketplace(spark, root)
     return N.attribute_sentiment(N.review_sentiment_scores(m.order_reviews), m.order_items)

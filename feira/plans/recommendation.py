@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.functions.numeric import round_half_up
-from feira.functions.sentiment import DEFAULT_LEXICON, Lexicon
+from feira.functions.sentiment import CORE_LEXICON, Lexicon
 from feira.operators import recommend as R
 from feira.operators.clean import build_fact_from, interactions
 from feira.operators.sentiment import product_sentiment_from
@@ -26,7 +26,7 @@ class Features:
 def build_features(
     inter: DataFrame,
     tables,
-    lexicon: Lexicon = DEFAULT_LEXICON,
+    lexicon: Lexicon = CORE_LEXICON,
     reviews: DataFrame | None = None,
     w_pop: float = 0.6,
     w_sent: float = 0.4,
@@ -51,7 +51,7 @@ def bought(inter: DataFrame) -> DataFrame:
     return inter.select("customer_unique_id", "product_id").distinct()
 
 
-def full_features(tables, rankings: tuple[str, ...] = R.RANKINGS, lexicon: Lexicon = DEFAULT_LEXICON) -> Features:
+def full_features(tables, rankings: tuple[str, ...] = R.RANKINGS, lexicon: Lexicon = CORE_LEXICON) -> Features:
     """Features over full data, with only the rankings that the wanted lists need."""
     return build_features(full_interactions(tables), tables, lexicon, rankings=rankings)
 
@@ -73,7 +73,7 @@ def compare_recommenders(
     pool_factor: int = 3,
     w_pop: float = 0.6,
     w_sent: float = 0.4,
-    lexicon: Lexicon = DEFAULT_LEXICON,
+    lexicon: Lexicon = CORE_LEXICON,
 ) -> DataFrame:
     """Leave-one-out comparison of both recommenders on the same held-out products, with hit-rate lift.
 

@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from feira.functions.numeric import cents, mean, money_ratio, ratio, round_half_up
 from feira.functions.parse import integer, money, strip_to_null, strip_ws, timestamp
-from feira.functions.sentiment import DEFAULT_LEXICON, Lexicon, score_tokens
+from feira.functions.sentiment import CORE_LEXICON, Lexicon, score_tokens
 from feira.functions.text import has_text, normalize_text
 from feira.sources.tables import schema_ddl
 
@@ -82,7 +82,7 @@ def payment_totals_stream(
 
 def review_daily_sentiment_stream(
     spark: SparkSession, reviews_path: str, checkpoint: str, output: str,
-    lexicon: Lexicon = DEFAULT_LEXICON, files_per_batch: int | None = None, available_now: bool = True,
+    lexicon: Lexicon = CORE_LEXICON, files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Daily review counts and mean sentiment, kept current as review files arrive (late reviews update their day)."""
     s = read_stream(spark, reviews_path, "order_reviews", files_per_batch).dropDuplicates(["order_id", "review_id"])

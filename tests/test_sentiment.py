@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feira.functions.sentiment import Lexicon, score_tokens
-from feira.functions.text import fold_python, has_text, normalize_text
-from feira.operators.sentiment import product_sentiment_stats, sentiment_summary
+from feira.functions.sentiment import SHOPPING_LEXICON, Lexicon, score_tokens
+from feira.functions.text import has_text, normalize_text
+from feira.operators.sentiment import lexicon_coverage, product_sentiment_stats, sentiment_summary
+from feira.sources.tables import schema_ddl
 
 # (text, expected score, expected has_text); scores worked out by hand from the rules.
 CASES = [
@@ -38,11 +39,31 @@ def test_scores_and_flags(spark):
         assert r["h"] == flag, text
 
 
-def test_fold_matches_python_on_awkward_text(spark):
-    texts = ["Ótimo produto!", "bom😀ruim", "bom…ruim", "½ kg ﬁno Ⅻ ㎏", "ÇÃO  é\tótimo\r\nSIM", "ℌello ＡＢＣ", "İstanbul ß", None]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r[0] for r in df.select(normalize_text("t")).collect()]
-    assert got == [fold_python(t) for t in texts]
+def test_fold_of_awkward_text(spark):
+    folded = {
+        "Ótimo produto!": "otimo produto", "bom😀ruim": "bomruim", "bom…ruim": "bom ruim",
+        "½ kg ﬁno Ⅻ ㎏": "12 kg fino xii kg", "ÇÃO  é\tótimo\r\nSIM": "cao e otimo sim",
+        "ℌello ＡＢＣ": "ello abc", "İstanbul ß": "istanbul", None: "",
+    }
+    df = spark.createDataFrame([(t,) for t in folded], "t string")
+    assert [r[0] for r in df.select(normalize_text("t")).collect()] == list(folded.values())
+
+
+def test_shopping_lexicon_gets_the_sign_right(spark):
+    signs = {"Produto excelente, adorei a compra": 1, "Produto ruim, nao gostei": -1, "Nao gostei do produto": -1,
+             "Ainda não recebi": -1, "Chegou rápido e sem defeito": 1, "Comprei na terça": 0}
+    df = spark.createDataFrame([(t,) for t in signs], "t string")
+    scores = [r[0] for r in df.select(score_tokens(normalize_text("t"), SHOPPING_LEXICON)).collect()]
+    assert [(s > 0) - (s < 0) for s in scores] == list(signs.values())
+
+
+def test_lexicon_coverage_per_star_score(spark):
+    # Made-up reviews; the second row repeats the first.
+    texts = [("a", "5", "Adorei"), ("a", "5", "Adorei"), ("b", "5", "chegou ontem"), ("c", "5", None), ("d", "1", "lindo mas ruim"),
+             ("e", "9", "péssimo")]
+    reviews = spark.createDataFrame([(i, i, score, None, text, None, None) for i, score, text in texts], schema_ddl("order_reviews"))
+    rows = {tuple(r) for r in lexicon_coverage(reviews).collect()}
+    assert rows == {(5, 2, 1, 1.0), (1, 1, 1, 0.0), (None, 1, 1, -1.0)}
 
 
 def test_phrase_is_a_substring_and_counts_once(spark):
