@@ -283,6 +283,15 @@ def recommend_cold_start(customers_raw: DataFrame, inter: DataFrame, ranks: Data
     return cold.select("customer_unique_id", F.inline(entries))
 
 
+def with_f1(rates: DataFrame) -> DataFrame:
+    """Add the harmonic mean of precision and recall: 0 when both are 0, NULL when they are."""
+    pr = F.col("precision") + F.col("recall")
+    f1 = F.when(F.col("precision").isNull(), F.lit(None).cast("double")).when(pr == 0, F.lit(0.0)).otherwise(
+        round_half_up((2 * F.col("precision") * F.col("recall")).cast("decimal(20,10)") / pr.cast("decimal(20,10)"), 4)
+    )
+    return rates.withColumn("f1", f1)
+
+
 def evaluate_ranking(recs: DataFrame, holdout: DataFrame, k: int = 10, model: str = MODEL_BASELINE) -> DataFrame:
     """Hit rate, precision, recall and F1 at k against held-out products; rates NULL with no customers."""
     listed = recs.select("customer_unique_id", "product_id").distinct().withColumn("_hit", F.lit(True))
@@ -298,11 +307,22 @@ def evaluate_ranking(recs: DataFrame, holdout: DataFrame, k: int = 10, model: st
         p.alias("precision"),
         r.alias("recall"),
     )
-    pr = F.col("precision") + F.col("recall")
-    f1 = F.when(F.col("precision").isNull(), F.lit(None).cast("double")).when(pr == 0, F.lit(0.0)).otherwise(
-        round_half_up((2 * F.col("precision") * F.col("recall")).cast("decimal(20,10)") / pr.cast("decimal(20,10)"), 4)
-    )
-    return one.withColumn("f1", f1)
+    return with_f1(one)
+
+
+def evaluate_future(recs: DataFrame, future: DataFrame, k: int = 10, model: str = MODEL_BASELINE) -> DataFrame:
+    """Hit rate, precision, recall and F1 at k against all products that each customer bought later."""
+    pair = ["customer_unique_id", "product_id"]
+    listed = recs.select(*pair).distinct().withColumn("_hit", F.lit(True))
+    people = future.select(*pair).join(listed, pair, "left").groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("products"), F.count("_hit").alias("hits"))
+    one = people.agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("products"), F.lit(0)).alias("products"),
+        F.coalesce(F.sum("hits"), F.lit(0)).alias("hits"), F.count_if(F.col("hits") > 0).alias("reached"))
+    return with_f1(one.select(
+        F.lit(model).alias("model"), F.col("n").alias("eligible_customers"), F.col("products").alias("future_products"), "hits",
+        ratio("reached", "n", 4).alias("hit_rate"), ratio("hits", F.col("n") * k, 4).alias("precision"),
+        ratio("hits", "products", 4).alias("recall")))
 
 
 def nest_recommendations(

@@ -269,6 +269,10 @@ def compare_recommenders(spark, root):
     return P.compare_recommenders(Marketplace(spark, root))
 
 
+def future_purchase_evaluation(spark, root, cutoff: str = "2023-03", k: int = 10):
+    return P.future_purchase_evaluation(Marketplace(spark, root), cutoff, k)
+
+
 def evaluate_ranking(spark, root):
     return compare_recommenders(spark, root).filter(F.col("model") == R.MODEL_BASELINE).drop("lift_points", "lift_pct")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.functions.numeric import round_half_up
+from feira.functions.parse import timestamp
 from feira.functions.sentiment import CORE_LEXICON, Lexicon
 from feira.operators import recommend as R
 from feira.operators.clean import build_fact_from, interactions
@@ -105,3 +106,21 @@ def compare_recommenders(
     ms = ms.withColumns({"lift_points": lift_points.cast("double"), "lift_pct": lift_pct.cast("double")})
     mb = mb.withColumns({"lift_points": F.lit(None).cast("double"), "lift_pct": F.lit(None).cast("double")})
     return mb.unionByName(ms)
+
+
+def future_purchase_evaluation(tables, cutoff: str = "2023-03", k: int = 10, lexicon: Lexicon = CORE_LEXICON) -> DataFrame:
+    """Both recommenders, trained on what came before the cutoff month, against new products bought from then on."""
+    customer, pair = "customer_unique_id", ["customer_unique_id", "product_id"]
+    inter = full_interactions(tables)
+    train = inter.filter(F.col("purchase_month") < cutoff)
+    reviews = tables["order_reviews"].dropDuplicates(["order_id", "review_id"]).filter(
+        F.date_format(timestamp("review_creation_date"), "yyyy-MM") < cutoff)
+    later = bought(inter.filter(F.col("purchase_month") >= cutoff))
+    future = freeze(later.join(bought(train), pair, "left_anti").join(train.select(customer), customer, "left_semi"))
+    f = build_features(train, tables, lexicon, reviews)
+    categories = customer_categories(train).join(future.select(customer), customer, "left_semi")
+    known = bought(train).join(future.select(customer), customer, "left_semi")
+    base = R.recommend_baseline(categories, known, f.ranks, k)
+    sent = R.recommend_sentiment(categories, known, f.ranks, f.features, k)
+    return R.evaluate_future(base, future, k, R.MODEL_BASELINE).unionByName(
+        R.evaluate_future(sent, future, k, R.MODEL_SENTIMENT))
