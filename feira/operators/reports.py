@@ -315,10 +315,19 @@ def review_by_lateness(fact: DataFrame) -> DataFrame:
     )
 
 
-def top_products(fact: DataFrame, top_n: int | None = 100) -> DataFrame:
-    """Products with the most delivered revenue, with category, lines and revenue."""
-    agg = delivered(fact).groupBy("product_id", "category").agg(
-        F.count(F.lit(1)).alias("items_sold"), F.sum("line_revenue").alias("rev")
+def top_products(fact: DataFrame, top_n: int | None = 100, categories: DataFrame | None = None) -> DataFrame:
+    """Products with the most delivered revenue, with category, lines and revenue.
+
+    For a fact that isn't stored, pass `categories` (product_id, category; one row per product):
+    they join only the products that remain, so the fact's own join by product falls away and
+    lines are added up before the shuffle, also those of a product that sells far more than others.
+    """
+    category = F.min("category") if categories is None else F.lit(None).cast("string")
+    agg = delivered(fact).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("items_sold"), F.sum("line_revenue").alias("rev"), category.alias("category")
     )
     agg = _top(agg, top_n, F.desc_nulls_last("rev"), "product_id")
+    if categories is not None:
+        agg = agg.drop("category").join(categories.select("product_id", "category"), "product_id", "left").withColumn(
+            "category", F.coalesce("category", F.lit("unknown")))
     return agg.select("product_id", "category", "items_sold", round_half_up("rev", 2).alias("revenue"))

@@ -106,6 +106,27 @@ def customer_recommendations(docs: DataFrame, customer_id: str, categories: Data
     )
 
 
+def published_lists(docs: DataFrame, asked: DataFrame, categories: DataFrame) -> DataFrame:
+    """The lists of all customers in `asked`, in rank order and with categories, from the documents alone.
+
+    One row per distinct id: status 'found', 'empty' (a document without entries) or 'not_found';
+    without entries the list is empty, not NULL. A NULL isn't an id.
+    """
+    customer = "customer_unique_id"
+    ids = asked.select(customer).dropna().distinct()
+    wanted = docs.select(customer, "recommendations").join(ids, customer, "left_semi")
+    entry = F.struct("rank", "product_id", "score", F.coalesce("category", F.lit("unknown")).alias("category"))
+    lists = (
+        wanted.select(customer, F.inline("recommendations"))
+        .join(categories.select("product_id", "category"), "product_id", "left")
+        .groupBy(customer).agg(F.array_sort(F.collect_list(entry)).alias("entries"))
+    )
+    none = F.array().cast("array<struct<rank:int,product_id:string,score:double,category:string>>")
+    status = F.when(F.col("entries").isNotNull(), "found").when(F.col("stored"), "empty").otherwise("not_found")
+    return ids.join(wanted.select(customer, F.lit(True).alias("stored")), customer, "left").join(lists, customer, "left").select(
+        customer, status.alias("status"), F.coalesce("entries", none).alias("recommendations"))
+
+
 def most_recommended_products(docs: DataFrame, categories: DataFrame, n: int = 10) -> DataFrame:
     """Products in the most customer lists, ties by product_id, with category."""
     per = (

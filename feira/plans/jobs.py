@@ -130,7 +130,8 @@ def review_by_lateness(spark, root):
 
 
 def top_products(spark, root):
-    return B.top_products(_fact(spark, root))
+    m = Marketplace(spark, root)
+    return B.top_products(C.build_fact_from(m), categories=C.resolve_category(m.products, m.category_translation))
 
 
 # ---- sellers, places and whole orders --------------------------------------------------------
@@ -235,12 +236,12 @@ def training_reviews(spark, root):
 
 
 def product_popularity(spark, root):
-    return R.product_popularity(_inter(spark, root)).drop("_pop_exact")
+    return R.product_popularity(P.full_interactions(Marketplace(spark, root))).drop("_pop_exact")
 
 
 def product_scores(spark, root):
     m = Marketplace(spark, root)
-    pop = R.product_popularity(C.interactions(C.build_fact_from(m)))
+    pop = R.product_popularity(P.full_interactions(m))
     return R.product_scores(pop, N.product_sentiment_from(m))
 
 
@@ -319,12 +320,11 @@ def leaderboard(spark, root):
     return S.leaderboard(top_products(spark, root), "revenue", 10, "product_id", label="product")
 
 
-def _docs_and_categories(spark, root):
-    m = Marketplace(spark, root)
-    f = P.full_features(m, ("nlp",))
-    docs = R.nest_recommendations(P.sentiment_lists(f), f.inter, R.MODEL_SENTIMENT)
-    cats = C.resolve_category(m.products, m.category_translation)
-    return m, f, docs, cats
+def _documents(spark, root, published: str | None) -> DataFrame:
+    """The recommendation documents stored under `published`; without a folder, worked out from the tables."""
+    if published is None:
+        return nest_recommendations(spark, root)
+    return spark.read.schema(PUB.RECOMMENDATION_DOC_DDL).parquet(f"{published.rstrip('/')}/recommendations")
 
 
 def busiest_customer(inter: DataFrame) -> str | None:
@@ -341,29 +341,32 @@ def busiest_product(fact: DataFrame) -> str | None:
     return r["product_id"] if r else None
 
 
-def customer_recommendations(spark, root, customer_id: str | None = None):
-    m, f, docs, cats = _docs_and_categories(spark, root)
-    cid = customer_id or busiest_customer(f.inter)
-    return S.customer_recommendations(docs, cid, cats)
+def customer_recommendations(spark, root, customer_id: str | None = None, published: str | None = None):
+    cid = customer_id or busiest_customer(_inter(spark, root))
+    return S.customer_recommendations(_documents(spark, root, published), cid, resolve_category(spark, root))
+
+
+def published_customer_lookup(spark, root, published: str, asked: DataFrame | None = None):
+    """The stored lists of the customers in `asked` (default: all customers); nothing is recommended anew."""
+    asked = Marketplace(spark, root).customers if asked is None else asked
+    return S.published_lists(_documents(spark, root, published), asked, resolve_category(spark, root))
 
 
-def most_recommended_products(spark, root):
-    _, _, docs, cats = _docs_and_categories(spark, root)
-    return S.most_recommended_products(docs, cats, 10)
+def most_recommended_products(spark, root, published: str | None = None):
+    return S.most_recommended_products(_documents(spark, root, published), resolve_category(spark, root), 10)
 
 
-def recommendation_list_stats(spark, root):
-    return S.recommendation_list_stats(nest_recommendations(spark, root))
+def recommendation_list_stats(spark, root, published: str | None = None):
+    return S.recommendation_list_stats(_documents(spark, root, published))
 
 
-def customers_for_product(spark, root, product_id: str | None = None):
-    m, f, docs, _ = _docs_and_categories(spark, root)
-    pid = product_id or busiest_product(C.build_fact_from(m))
-    return S.customers_for_product(docs, pid)
+def customers_for_product(spark, root, product_id: str | None = None, published: str | None = None):
+    pid = product_id or busiest_product(_fact(spark, root))
+    return S.customers_for_product(_documents(spark, root, published), pid)
 
 
-def high_score_products(spark, root, min_score: float = 0.5, n: int = 5):
-    return S.high_score_products(nest_recommendations(spark, root), min_score, n)
+def high_score_products(spark, root, min_score: float = 0.5, n: int = 5, published: str | None = None):
+    return S.high_score_products(_documents(spark, root, published), min_score, n)
 
 
 def approx_monthly_buyers(spark, root, rsd: float = 0.01):

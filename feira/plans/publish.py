@@ -13,7 +13,7 @@ from feira.operators import recommend as R
 from feira.operators import reports as B
 from feira.plans import recommendation as P
 from feira.sources import sinks as W
-from feira.sources.workspace import freeze
+from feira.sources.workspace import freeze, store
 
 RECOMMENDATION_DOC_DDL = (
     "customer_unique_id string, recommendations array<struct<rank:int,product_id:string,score:double,"
@@ -22,7 +22,11 @@ RECOMMENDATION_DOC_DDL = (
 
 
 def curated_fact_build(spark: SparkSession, tables, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write the curated fact partitioned by purchase_month (overwriting); return (fact read back, row counts)."""
+    """Write the curated fact partitioned by purchase_month (overwriting); return (fact read back, row counts).
+
+    The counts of the raw, clean and joined rows, and of orders dropped for their purchase time, are
+    stored beside the fact as '<path>_row_counts'.
+    """
     fact = C.build_fact_from(tables)
     W.write_curated_fact(fact, path)
     back = spark.read.schema(fact.schema).parquet(path).select(*C.FACT_COLUMNS)
@@ -33,7 +37,11 @@ def curated_fact_build(spark: SparkSession, tables, path: str) -> tuple[DataFram
         ("clean", "clean_orders"): C.clean_orders(tables["order_headers"]),
         ("fact", "curated_fact_build"): back,
     })
-    return back, counts
+    dropped = C.purchase_time_drops(tables["order_headers"]).select(
+        F.lit("dropped").alias("layer"), F.concat(F.lit("orders_with_"), "reason", F.lit("_purchase_time")).alias("table_name"), "rows")
+    beside = f"{path.rstrip('/')}_row_counts"
+    counts.unionByName(dropped).write.mode("overwrite").parquet(beside)
+    return back, spark.read.parquet(beside)
 
 
 def fact_reports(fact: DataFrame) -> dict[str, DataFrame]:
@@ -48,9 +56,14 @@ def fact_reports(fact: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def fact_reports_export(spark: SparkSession, tables, out: str) -> DataFrame:
+def stored_fact(tables, fact: DataFrame | None = None) -> DataFrame:
+    """The given stored fact; without one, the fact built from the tables and stored."""
+    return store(C.build_fact_from(tables), "fact") if fact is None else fact
+
+
+def fact_reports_export(spark: SparkSession, tables, out: str, fact: DataFrame | None = None) -> DataFrame:
     """Export the six fact reports as CSV folders under `out`; return (report, rows) read back."""
-    fact = freeze(C.build_fact_from(tables))
+    fact = stored_fact(tables, fact)
     counts = None
     for name, df in fact_reports(fact).items():
         W.export_delimited(df, f"{out}/{name}")
@@ -60,9 +73,10 @@ def fact_reports_export(spark: SparkSession, tables, out: str) -> DataFrame:
     return counts
 
 
-def serving_aggregates(tables, computed_at: dt.datetime | None = None) -> dict[str, tuple[DataFrame, list[str]]]:
+def serving_aggregates(tables, computed_at: dt.datetime | None = None,
+                       fact: DataFrame | None = None) -> dict[str, tuple[DataFrame, list[str]]]:
     """The eight aggregate serving tables with their lookup keys."""
-    fact = freeze(C.build_fact_from(tables))
+    fact = stored_fact(tables, fact)
     computed_at = computed_at or dt.datetime.now().replace(microsecond=0)
     o, c = tables["order_headers"], tables["customers"]
     return {
@@ -79,15 +93,15 @@ def serving_aggregates(tables, computed_at: dt.datetime | None = None) -> dict[s
     }
 
 
-def serving_aggregates_publish(spark: SparkSession, tables, out: str) -> DataFrame:
+def serving_aggregates_publish(spark: SparkSession, tables, out: str, fact: DataFrame | None = None) -> DataFrame:
     """Replace the eight aggregate serving tables under `out`; return (table_name, rows) read back."""
-    return W.publish_tables(spark, serving_aggregates(tables), out)
+    return W.publish_tables(spark, serving_aggregates(tables, fact=fact), out)
 
 
-def recommendation_documents(tables, generated_at: dt.datetime | None = None, k: int = 10):
+def recommendation_documents(tables, generated_at: dt.datetime | None = None, k: int = 10, fact: DataFrame | None = None):
     """(product_sentiment, baseline documents, sentiment documents) over full data."""
     generated_at = generated_at or dt.datetime.now().replace(microsecond=0)
-    f = P.full_features(tables)
+    f = P.full_features(tables, fact=fact)
     base, sent = P.baseline_lists(f, k), P.sentiment_lists(f, k)
     base_docs = R.nest_recommendations(base, f.inter, R.MODEL_BASELINE, generated_at).withColumn(
         "recommendations", F.transform("recommendations", lambda e: F.struct(e["rank"].alias("rank"), e["product_id"].alias("product_id")))
@@ -96,12 +110,12 @@ def recommendation_documents(tables, generated_at: dt.datetime | None = None, k:
     return f.sentiment, freeze(base_docs), freeze(sent_docs)
 
 
-def recommendations_publish(spark: SparkSession, tables, out: str) -> DataFrame:
+def recommendations_publish(spark: SparkSession, tables, out: str, fact: DataFrame | None = None) -> DataFrame:
     """Replace product_sentiment and both recommendation tables; write the flattened lists as CSV.
 
     Returns both tables flattened: (model, customer_unique_id, rank, product_id).
     """
-    sentiment, base_docs, sent_docs = recommendation_documents(tables)
+    sentiment, base_docs, sent_docs = recommendation_documents(tables, fact=fact)
     W.publish_tables(spark, {
         "product_sentiment": (sentiment, ["product_id"]),
         "baseline_recommendations": (base_docs, ["customer_unique_id"]),
@@ -121,9 +135,11 @@ METRIC_NAMES = ("eligible_customers", "hits", "hit_rate", "precision", "recall",
 
 
 def recommender_evaluation_run(spark: SparkSession, tables, out: str, k: int = 10, seed: int = 42,
-                               pool_factor: int = 3, w_pop: float = 0.6, w_sent: float = 0.4) -> DataFrame:
-    """Leave-one-out evaluation stored as (model, metric, value), with parameters and the leakage audit."""
-    cmp = freeze(P.compare_recommenders(tables, k, seed, pool_factor, w_pop, w_sent))
+                               pool_factor: int = 3, w_pop: float = 0.6, w_sent: float = 0.4,
+                               fact: DataFrame | None = None) -> DataFrame:
+    """Leave-one-out evaluation stored as (model, metric, value), with parameters and an audit of the split it used."""
+    split = P.leave_one_out(tables, seed, fact)
+    cmp = freeze(P.compare_recommenders(tables, k, seed, pool_factor, w_pop, w_sent, split=split))
     cols = [F.col(c).cast("double") for c in METRIC_NAMES]
     long = cmp.select("model", *[F.col(c).cast("double").alias(c) for c in (*METRIC_NAMES, "lift_points", "lift_pct")]).unpivot(
         ["model"], [*METRIC_NAMES, "lift_points", "lift_pct"], "metric", "value"
@@ -134,18 +150,16 @@ def recommender_evaluation_run(spark: SparkSession, tables, out: str, k: int = 1
         "model string, parameter string, value double",
     )
     W.write_metrics(long, params, out)
-    inter = P.full_interactions(tables)
-    holdout = R.holdout_items(inter, 2, seed)
-    audit = K.leakage_audit(holdout, inter, R.training_interactions(inter, holdout),
-                            R.training_reviews(tables["order_reviews"], inter, holdout))
+    audit = K.leakage_audit(split.holdout, split.inter, split.train, split.reviews)
     audit.write.mode("overwrite").parquet(f"{out}/leakage_audit")
     return spark.read.parquet(f"{out}/metrics")
 
 
 def snapshot_export(spark: SparkSession, tables, out: str) -> tuple[DataFrame, DataFrame]:
     """Export nine serving tables as key-sorted gzip JSON Lines; return (counts, exported documents)."""
-    agg = serving_aggregates(tables)
-    _, _, docs = recommendation_documents(tables)
+    fact = stored_fact(tables)
+    agg = serving_aggregates(tables, fact=fact)
+    _, _, docs = recommendation_documents(tables, fact=fact)
     names = ["monthly_gmv", "category_stats", "state_revenue", "delivery_performance", "payment_distribution",
              "review_distribution", "top_products", "repeat_customers"]
     export = {n: agg[n] for n in names}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from feira.functions.sentiment import CORE_LEXICON, Lexicon
 from feira.operators import recommend as R
 from feira.operators.clean import build_fact_from, interactions
 from feira.operators.sentiment import product_sentiment_from
-from feira.sources.workspace import freeze
+from feira.sources.workspace import freeze, store
 
 
 @dataclass
@@ -40,8 +41,9 @@ def build_features(
     return Features(inter, sentiment, features, ranks)
 
 
-def full_interactions(tables) -> DataFrame:
-    return freeze(interactions(build_fact_from(tables)))
+def full_interactions(tables, fact: DataFrame | None = None) -> DataFrame:
+    """Interaction lines of a stored fact; without one, built from the tables and stored."""
+    return store(interactions(build_fact_from(tables)), "interactions") if fact is None else interactions(fact)
 
 
 def customer_categories(inter: DataFrame) -> DataFrame:
@@ -52,9 +54,10 @@ def bought(inter: DataFrame) -> DataFrame:
     return inter.select("customer_unique_id", "product_id").distinct()
 
 
-def full_features(tables, rankings: tuple[str, ...] = R.RANKINGS, lexicon: Lexicon = CORE_LEXICON) -> Features:
+def full_features(tables, rankings: tuple[str, ...] = R.RANKINGS, lexicon: Lexicon = CORE_LEXICON,
+                  fact: DataFrame | None = None) -> Features:
     """Features over full data, with only the rankings that the wanted lists need."""
-    return build_features(full_interactions(tables), tables, lexicon, rankings=rankings)
+    return build_features(full_interactions(tables, fact), tables, lexicon, rankings=rankings)
 
 
 def baseline_lists(f: Features, k: int = 10) -> DataFrame:
@@ -67,6 +70,23 @@ def sentiment_lists(f: Features, k: int = 10, pool_factor: int = 3) -> DataFrame
     return R.recommend_sentiment(customer_categories(f.inter), bought(f.inter), f.ranks, f.features, k, pool_factor)
 
 
+class Split(NamedTuple):
+    """Interactions, the held-out products, and the lines and reviews left for training."""
+
+    inter: DataFrame
+    holdout: DataFrame
+    train: DataFrame
+    reviews: DataFrame
+
+
+def leave_one_out(tables, seed: int = 42, fact: DataFrame | None = None) -> Split:
+    """Hold one product back for each customer with two or more."""
+    inter = full_interactions(tables, fact)
+    holdout = freeze(R.holdout_items(inter, 2, seed))
+    return Split(inter, holdout, R.training_interactions(inter, holdout),
+                 R.training_reviews(tables["order_reviews"], inter, holdout, full=True))
+
+
 def compare_recommenders(
     tables,
     k: int = 10,
@@ -75,6 +95,7 @@ def compare_recommenders(
     w_pop: float = 0.6,
     w_sent: float = 0.4,
     lexicon: Lexicon = CORE_LEXICON,
+    split: Split | None = None,
 ) -> DataFrame:
     """Leave-one-out comparison of both recommenders on the same held-out products, with hit-rate lift.
 
@@ -82,10 +103,7 @@ def compare_recommenders(
     come from training data only; exclusion is everything bought minus the
     held-out product.
     """
-    inter = full_interactions(tables)
-    holdout = freeze(R.holdout_items(inter, 2, seed))
-    train = R.training_interactions(inter, holdout)
-    train_reviews = R.training_reviews(tables["order_reviews"], inter, holdout, full=True)
+    inter, holdout, train, train_reviews = split or leave_one_out(tables, seed)
     f = build_features(train, tables, lexicon, train_reviews, w_pop, w_sent)
     eligible = holdout.select("customer_unique_id")
     cc = customer_categories(train).join(eligible, "customer_unique_id", "left_semi")

@@ -29,6 +29,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/feira/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write a wide table once as Parquet under the shared checkpoint folder and read it back.
+
+    Unlike `freeze`, later jobs read only the columns that they use, and aggregate before
+    they shuffle, however the rows were dealt when they were written.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def freeze(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame to the shared checkpoint folder and cut its lineage.
 
