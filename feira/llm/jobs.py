@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.llm.bpe_automaton import verify_round_trip
+from feira.llm.language_id import fit_languages, identify_languages
 from feira.llm.line_dedup import repeated_lines
 from feira.llm.outliers import judge_documents
 from feira.llm.packing import pack_documents
@@ -92,3 +93,10 @@ def quality_outliers(spark: SparkSession, root: str) -> DataFrame:
 def spot_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document, of an edited version, and how near both and the next one are."""
     return compare_with_edits(documents(spark, root))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones outside the held-out fold 0 of 5."""
+    found = documents(spark, root)
+    return identify_languages(found, fit_languages(found.filter(fold(5) != 0))).select(
+        "doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
