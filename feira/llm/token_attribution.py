@@ -10,32 +10,17 @@ holds most of its bytes; if two hold as much, to the earlier one.
 
 from __future__ import annotations
 
-import base64
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 
 from feira.llm.arrow import map_batches, strings
+from feira.llm.byte_level import encoder
 from feira.llm.tokenizer_files import read_vocabulary
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 SECTIONS = "doc_id long, section int, name string, n_bytes long, n_tokens long, n_crossing long"
 
 
-@lru_cache(maxsize=2)
-def tokenizer(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding, made once in each worker, and the length of each token in bytes."""
-    tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    lengths = np.zeros(max(tokens.values()) + 1, np.int64)
-    for token, rank in tokens.items():
-        lengths[rank] = len(token)
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={}), lengths
-
-
 def attribute(token_ends: np.ndarray, section_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tokens that each section gets, and those among them that reach into another one.
 
@@ -54,7 +39,7 @@ def attribute(token_ends: np.ndarray, section_ends: np.ndarray) -> tuple[np.ndar
 
 
 def _count(batch: pa.RecordBatch, names: list[str], ranks: bytes) -> pa.RecordBatch:
-    encoding, lengths = tokenizer(ranks)
+    encoding = encoder(ranks)
     columns = [strings(batch.column(k + 1)) for k in range(len(names))]
     out = []
     for doc_id, *fields in zip(batch.column(0).to_pylist(), *columns):
@@ -62,8 +47,8 @@ def _count(batch: pa.RecordBatch, names: list[str], ranks: bytes) -> pa.RecordBa
         parts = fields if len(names) > 1 else text.split("\n")
         sizes = np.array([len(part.encode()) + 1 for part in parts])
         sizes[-1] -= 1
-        ids = np.array(encoding.encode_ordinary(text), np.int64)
-        tokens, crossing = attribute(np.cumsum(lengths[ids]), np.cumsum(sizes)) if len(ids) else (0 * sizes, 0 * sizes)
+        ids = np.array(encoding.encode(text), np.int64)
+        tokens, crossing = attribute(np.cumsum(encoding.lengths[ids]), np.cumsum(sizes)) if len(ids) else (0 * sizes, 0 * sizes)
         out.append((np.full(len(parts), -1 if doc_id is None else doc_id), np.full(len(parts), doc_id is None),
                     np.arange(len(parts)), sizes, tokens, crossing))
     doc_ids, null_ids, section, sizes, tokens, crossing = map(np.concatenate, zip(*out))

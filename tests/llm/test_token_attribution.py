@@ -5,7 +5,9 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from feira.llm.token_attribution import attribute, count_section_tokens, tokenizer
+from feira.llm.bpe_automaton import automaton
+from feira.llm.byte_level import encoder
+from feira.llm.token_attribution import attribute, count_section_tokens
 from feira.llm.tokenizer_files import read_vocabulary
 
 
@@ -34,7 +36,7 @@ def test_sections_add_up(spark):
     texts = ["one\ntwo three\n\n\nfour", "é\n", "", None, "\n\n", "a" * 5000 + "\n" + "word " * 20000]
     documents = spark.createDataFrame([(i, t, "src", 1) for i, t in enumerate(texts)] + [(None, "null id", "src", 1)],
                                       "doc_id long, text string, source string, n_tokens int")
-    encoding, _ = tokenizer(read_vocabulary("byte_bpe_50k.tiktoken"))
+    encoding = encoder(read_vocabulary("byte_bpe_50k.tiktoken"))
     for fields in (("text",), ("source", "text")):
         rows = count_section_tokens(documents, fields).groupBy("doc_id").agg(
             F.sum("n_tokens").alias("n"), F.sum("n_bytes").alias("b"), F.count("*").alias("sections")).collect()
@@ -42,6 +44,16 @@ def test_sections_add_up(spark):
         for row in rows:
             text = "null id" if row.doc_id is None else texts[row.doc_id] or ""
             text = text if len(fields) == 1 else f"src\n{text}"
-            assert (row.n, row.b) == (len(encoding.encode_ordinary(text)), len(text.encode()))
+            assert (row.n, row.b) == (len(encoding.encode(text)), len(text.encode()))
             assert row.sections == (text.count("\n") + 1 if len(fields) == 1 else 2)
     assert count_section_tokens(documents.limit(0)).count() == 0
+
+
+def test_very_long_white_space(spark):
+    machine = automaton(read_vocabulary("byte_bpe_50k.json"))
+    texts = ["\n" * 100_001 + "end", "a" + " " * 100_000 + "\tc d"]
+    whole = encoder(read_vocabulary("byte_bpe_50k.tiktoken"))
+    assert all(np.array(whole.encode(x), "<u4").tobytes() == machine.encode(x) for x in texts)
+    documents = spark.createDataFrame([(1, " " * 2_000_000)], "doc_id long, text string")
+    # All spaces of a run are cut alike, so a thousandth of them has a thousandth of the tokens.
+    assert count_section_tokens(documents).first().n_tokens == 1000 * len(machine.encode(" " * 2000)) // 4
