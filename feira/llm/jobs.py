@@ -18,6 +18,7 @@ from feira.llm.simhash import near_duplicates
 from feira.llm.spot_signatures import compare_with_edits
 from feira.llm.substring_dedup import repeated_passages
 from feira.llm.token_attribution import count_section_tokens
+from feira.llm.tokenizer_alignment import align_tokenizers
 from feira.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 
@@ -100,3 +101,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     found = documents(spark, root)
     return identify_languages(found, fit_languages(found.filter(fold(5) != 0))).select(
         "doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document, and which of their tokens correspond."""
+    return align_tokenizers(documents(spark, root))
