@@ -19,6 +19,7 @@ partition number, so a task that runs again gives the same rows.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,11 +28,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from feira.llm.arrow import utf8
+from feira.llm.bpe_automaton import byte_letters
 from feira.llm.tokenizer_files import read_vocabulary
 
 WINDOW = 4096
@@ -41,41 +44,76 @@ END_OF_DOCUMENT = 2
 POOL, RESERVE = 4096, 1024
 
 #: Encoded words that a worker keeps at most; it forgets them all when full.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+IDS = ", ids binary"
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids, as bytes, of text between ASCII white space, which no token of the vocabulary crosses.
 
-    Case and a final comma or full stop make many spellings of few words; their
-    ids come from those of the plain word.
+    New words of a text that consist of Latin letters, with or without a final comma
+    or full stop, are encoded together in one call. A space ends each word there, as
+    the end-of-word mark does in the vocabulary: its merges keep their order, after
+    those that join a last byte with its mark. All other words go to the tokenizer.
     """
 
     def __init__(self, vocabulary: bytes):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if word[-1:] in (b",", b".") and word[-2:-1].isalnum():
-            ids = self[word[:-1]] + self[word[-1:]]
-        elif b"<|" not in word and (lower := word.lower()) != word:
-            ids = self[lower]
-        else:
-            encoded = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+        self.signs = {sign: self._any(sign) for sign in ("", ",", ".")}
+        self.known: dict[bytes, bytes] = {}
+        model, letters = json.loads(vocabulary)["model"], byte_letters()
+        mark = model["end_of_word_suffix"]
+
+        def spelled(token: str) -> bytes:
+            body = token.removesuffix(mark)
+            return bytes(letters[c] for c in body) + b" " * (body != token)
+
+        single = [bytes([b]) for b in range(256)]
+        ranks: dict[bytes, int] = {}
+        for token in [*single, *(b + b" " for b in single), *(spelled(a) + spelled(b) for a, b in model["merges"])]:
+            ranks.setdefault(token, len(ranks))
+        self.letters = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.ids = np.zeros(len(ranks), "<u4")
+        self.ends = np.zeros(len(ranks), bool)
+        for token, i in model["vocab"].items():
+            rank = ranks.get(spelled(token))
+            if rank is not None:
+                self.ids[rank], self.ends[rank] = i, token.endswith(mark)
+
+    def _any(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        if len(self.known) + len(words) > REMEMBERED_WORDS:
+            self.known.clear()
+        plain, stems, signs = [], [], []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            sign = text[-1] if text[-1] in ",." else ""
+            stem = text[:-1] if sign else text
+            if stem.isalpha() and (stem.isascii() or max(stem) <= "\xff"):
+                plain.append(word)
+                stems.append(stem)
+                signs.append(sign)
+            else:
+                self.known[word] = self._any(text)
+        if plain:
+            ranks = np.array(self.letters.encode_ordinary(" ".join(stems).lower() + " "), np.int64)
+            ids, ends = self.ids[ranks].tobytes(), (4 * np.flatnonzero(self.ends[ranks]) + 4).tolist()
+            for word, sign, start, end in zip(plain, signs, [0, *ends], ends):
+                self.known[word] = ids[start:end] + self.signs[sign] if sign else ids[start:end]
 
     def encode(self, text: bytes) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, text.split()))
+        words = (text if b"<|" in text else text.lower()).split()
+        new = set(words).difference(self.known)
+        if new:
+            self._learn(new | set(words) if len(self.known) + len(new) > REMEMBERED_WORDS else new)
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
@@ -131,8 +169,8 @@ def closest_fill(counts: dict[int, int], room: int) -> dict[int, int]:
 class Packer:
     """Collects pieces and lays them out in sequences; `rows` holds what is laid out."""
 
-    def __init__(self, window: int, first_sequence: int):
-        self.window, self.sequence = window, first_sequence
+    def __init__(self, window: int, first_sequence: int, with_ids: bool = False):
+        self.window, self.sequence, self.with_ids = window, first_sequence, with_ids
         self.pool: dict[int, list[Piece]] = defaultdict(list)
         self.waiting = 0
         self.rows: list[tuple] = []
@@ -160,8 +198,8 @@ class Packer:
     def _lay_out(self, pieces: list[Piece]) -> None:
         offset = 0
         for piece in pieces:
-            self.rows.append((piece.doc_id, piece.start, piece.length, zlib.crc32(piece.ids), piece.doc_tokens,
-                              self.sequence, offset))
+            row = (piece.doc_id, piece.start, piece.length, zlib.crc32(piece.ids), piece.doc_tokens, self.sequence, offset)
+            self.rows.append((*row, piece.ids) if self.with_ids else row)
             offset += piece.length
         self.sequence += 1
 
@@ -201,20 +239,23 @@ class Packer:
 
     def batch(self) -> pa.RecordBatch:
         """The rows laid out since the last call."""
-        columns = list(zip(*self.rows)) or [()] * 7
+        fields = [field.split() for field in (PIECES + IDS * self.with_ids).split(", ")]
+        columns = list(zip(*self.rows)) or [()] * len(fields)
         self.rows = []
-        names = [field.split()[0] for field in PIECES.split(", ")]
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names)
+        kinds = {"long": pa.int64(), "binary": pa.binary()}
+        return pa.RecordBatch.from_arrays([pa.array(x, kinds[kind]) for x, (_, kind) in zip(columns, fields)],
+                                          [name for name, _ in fields])
 
 
 def pack_documents(documents: DataFrame, vocabulary: bytes | None = None, window: int = WINDOW,
-                   end_id: int = END_OF_DOCUMENT) -> DataFrame:
+                   end_id: int = END_OF_DOCUMENT, with_ids: bool = False) -> DataFrame:
     """Lay out all documents in sequences of at most `window` tokens.
 
     One row for each piece: doc_id, start (ids of its document before it), length,
     ids_crc32 (of its ids as little-endian unsigned 32-bit integers), doc_tokens
     (with the end id), sequence_id and offset in that sequence. Each token id lies
-    in exactly one piece. Null and empty texts consist of the end id alone.
+    in exactly one piece. With `with_ids`, the column ids holds those integers, so that
+    training needs no second encoding. Null and empty texts consist of the end id alone.
     Repeated rows are packed as often as they occur, and rows with a null id like
     any other. An empty table gives no rows.
     """
@@ -222,7 +263,7 @@ def pack_documents(documents: DataFrame, vocabulary: bytes | None = None, window
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, words = Packer(window, TaskContext.get().partitionId() << 33), word_ids(vocabulary)
+        packer, words = Packer(window, TaskContext.get().partitionId() << 33, with_ids), word_ids(vocabulary)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
                 ids = words.encode(text) + end
@@ -233,4 +274,4 @@ def pack_documents(documents: DataFrame, vocabulary: bytes | None = None, window
         packer.fill()
         yield packer.batch()
 
-    return documents.select("doc_id", "text").mapInArrow(pack, PIECES)
+    return documents.select("doc_id", "text").mapInArrow(pack, PIECES + IDS * with_ids)

@@ -42,12 +42,24 @@ def test_word_memory_equals_the_library():
             tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_and_forgetting_equal_the_library(monkeypatch):
+    monkeypatch.setattr("feira.llm.packing.REMEMBERED_WORDS", 40)
+    words, tokenizer, rnd = WordIds(read_vocabulary("word_bpe_49k.json")), library(), random.Random(7)
+    letters = "abcdeÉéßÿªµ×÷"
+    for _ in range(300):
+        text = " ".join("".join(rnd.choices(letters, k=rnd.randint(1, 9))) + rnd.choice(["", "", ",", ".", "..", "7"])
+                        for _ in range(rnd.randint(0, 60)))
+        assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == \
+            tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_every_token_once_and_no_padding(spark):
     rnd = random.Random(1)
     texts = [" ".join(rnd.choices(["alpha", "beta,", "Gamma.", "delta"], k=rnd.choice([0, 1, 7, 40, 333]))) for _ in range(60)]
     texts += [None, "", "long " * 1500]
     rows = [(i, text, "x") for i, text in enumerate(texts)]
-    pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, sequence_id string"), window=256).collect()
+    pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, sequence_id string"), window=256,
+                            with_ids=True).collect()
     tokenizer, of_doc, of_sequence = library(), defaultdict(list), defaultdict(list)
     for piece in pieces:
         of_doc[piece.doc_id].append(piece)
@@ -58,6 +70,7 @@ def test_every_token_once_and_no_padding(spark):
         at = 0
         for piece in sorted(of_doc[i], key=lambda p: p.start):
             assert piece.start == at and piece.doc_tokens == len(ids)
+            assert np.frombuffer(piece.ids, "<u4").tolist() == ids[at:at + piece.length]
             assert piece.ids_crc32 == zlib.crc32(np.array(ids[at:at + piece.length], "<u4").tobytes())
             at += piece.length
         assert at == len(ids)
