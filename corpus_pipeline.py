@@ -42,8 +42,8 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of training sequences of 4096 tokens."""
-    return pack_documents(docs)
+    """The pieces of training sequences of 4096 tokens, with their token ids."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
