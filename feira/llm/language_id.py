@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feira.llm.arrow import map_batches, strings
 from feira.llm.tally import tally
-from feira.sources.workspace import freeze
+from feira.sources.workspace import freeze, store
 
 #: Words, and again n-grams, that a model keeps in all; each language gets an equal share.
 KEPT = 100_000
@@ -79,9 +79,16 @@ class LanguageModel:
 
 
 def _most_frequent(counts: DataFrame, kept: int) -> DataFrame:
-    """The `kept` most frequent words of each kind; tasks drop the others before the shuffle."""
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("n"), "word"))
-    return counts.withColumn("place", place).filter(F.col("place") <= kept).drop("place")
+    """The most frequent words of each kind, at most `kept`, and whether they are all that it has.
+
+    A table of how many words occur how often tells from which count on they are kept.
+    """
+    sizes = counts.groupBy("kind", "n").agg(F.count("*").alias("words"))
+    above = F.sum("words").over(Window.partitionBy("kind").orderBy(F.desc("n")))
+    limits = sizes.withColumn("above", above).groupBy("kind").agg(
+        F.min(F.when(F.col("above") <= kept, F.col("n"))).alias("least"), F.min("n").alias("rarest"))
+    return (counts.join(F.broadcast(limits), "kind").filter("n >= least")  # one row for each language
+            .select("kind", "word", "n", (F.col("least") == F.col("rarest")).alias("all_words")))
 
 
 def _grams(word: str) -> str:
@@ -91,16 +98,15 @@ def _grams(word: str) -> str:
             f"transform(sequence(1, length({marked}) - size + 1), at -> substring({marked}, at, size))))")
 
 
-def _weights(rows: list, total: dict[str, int], kept: int) -> tuple[dict[str, int], np.ndarray]:
+def _weights(rows: list, total: dict[str, int]) -> tuple[dict[str, int], np.ndarray]:
     """The row number of each word and the log frequencies. Where a word isn't listed, half the least listed count holds."""
     column = {language: k for k, language in enumerate(sorted(total))}
     names = {word: k for k, word in enumerate(sorted({row.word for row in rows}))}
-    listed, least = Counter(row.kind for row in rows), dict.fromkeys(total, np.inf)
-    for row in rows:
-        least[row.kind] = min(least[row.kind], row.n)
-    rare = 0.5 / max(total.values(), default=1)
-    floor = [least[x] / 2 / total[x] if listed[x] >= kept else rare for x in column]
-    weights = np.tile(np.log(np.array(floor, np.float32)), (len(names), 1))
+    floor = dict.fromkeys(column, 0.5 / max(total.values(), default=1))
+    for row in sorted(rows, key=lambda row: -row.n):
+        if not row.all_words:
+            floor[row.kind] = row.n / 2 / total[row.kind]
+    weights = np.tile(np.log(np.array(list(floor.values()), np.float32)), (len(names), 1))
     for row in rows:
         weights[names[row.word], column[row.kind]] = np.log(row.n / total[row.kind])
     return names, weights
@@ -118,14 +124,14 @@ def fit_languages(documents: DataFrame, kept: int = KEPT) -> LanguageModel:
                 words[""] = words.total()  # the empty word stands for all of a language's words
                 yield language, words
 
-    words = freeze(_most_frequent(tally(known, words_of), kept + 1))
+    words = freeze(_most_frequent(store(tally(known, words_of), "words"), kept + 1))
     grams = (words.filter((F.length("word") > 0) & (F.length("word") <= LONGEST_WORD))
              .select("kind", "n", F.explode(F.expr(_grams("word"))).alias("word"))
              .groupBy("kind", "word").agg(F.sum("n").alias("n")))
     rows = words.collect()
     total = {row.kind: row.n for row in rows if not row.word}
-    known_words, word_weights = _weights([row for row in rows if row.word], total, kept)
-    known_grams, gram_weights = _weights(_most_frequent(grams, kept).collect(), total, kept)
+    known_words, word_weights = _weights([row for row in rows if row.word], total)
+    known_grams, gram_weights = _weights(_most_frequent(freeze(grams), kept).collect(), total)
     return LanguageModel(sorted(total), known_words, {gram: k + len(known_words) for gram, k in known_grams.items()},
                          np.concatenate([word_weights, gram_weights]))
 

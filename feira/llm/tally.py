@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Different words that a task counts before it hands its counts on and starts anew.
-WAITING_WORDS = 500_000
+WAITING_WORDS = 250_000
 
 
 def tally(documents: DataFrame, words_of: Callable[[pa.RecordBatch], Iterable[tuple[str | None, Mapping[str, int]]]]) -> DataFrame:
