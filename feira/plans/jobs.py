@@ -181,6 +181,11 @@ def review_sentiment_scores(spark, root):
     return N.review_sentiment_scores(Marketplace(spark, root).order_reviews, CORE_LEXICON)
 
 
+def review_sentiment_model(spark, root, out=None):
+    """Held-out reviews rated by a classifier learned from the others' star scores."""
+    return PUB.review_sentiment_model(Marketplace(spark, root).order_reviews, out or scratch_path(spark, "review-model"))[0]
+
+
 def sentiment_summary(spark, root):
     return N.sentiment_summary(review_sentiment_scores(spark, root))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from feira.operators import checks as K
 from feira.operators import clean as C
 from feira.operators import recommend as R
 from feira.operators import reports as B
+from feira.operators import review_model as M
 from feira.plans import recommendation as P
 from feira.sources import sinks as W
 from feira.sources.workspace import freeze, store
@@ -165,3 +167,15 @@ def snapshot_export(spark: SparkSession, tables, out: str) -> tuple[DataFrame, D
     export = {n: agg[n] for n in names}
     export["recommendations"] = (docs, ["customer_unique_id"])
     return W.export_snapshot(spark, export, out), docs
+
+
+def review_sentiment_model(reviews_raw: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Fit the review classifier and store it at '<out>/model'; return (held-out reviews rated by the stored model, metrics).
+
+    The metrics are stored at '<out>/metrics'.
+    """
+    reviews = store(M.labelled_reviews(reviews_raw), "labelled-reviews")
+    M.fit_review_model(reviews.filter("NOT is_test")).write().overwrite().save(f"{out}/model")
+    rated = M.rate_reviews(PipelineModel.load(f"{out}/model"), reviews.filter("is_test"))
+    W.write_metrics(M.review_model_metrics(rated), None, out)
+    return rated, reviews.sparkSession.read.parquet(f"{out}/metrics")
