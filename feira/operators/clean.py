@@ -8,7 +8,7 @@ rollups and the joins of the fact all reuse that single exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feira.functions.numeric import mean, round_half_up
@@ -32,14 +32,26 @@ def distinct_orders(orders_raw: DataFrame) -> DataFrame:
     return orders_raw.dropDuplicates(["order_id"])
 
 
-def clean_orders(orders_raw: DataFrame) -> DataFrame:
+def _purchase_time_flaw() -> Column:
+    """'missing' (NULL, empty, '\\N') or 'invalid' for a raw purchase time that orders are dropped for, else NULL."""
+    text = F.col("order_purchase_timestamp")
+    missing = text.isNull() | (strip_ws(text) == "") | (text == "\\N")
+    return F.when(missing, "missing").when(timestamp(text).isNull(), "invalid")
+
+
+def clean_orders(orders_raw: DataFrame, dropped: Observation | None = None) -> DataFrame:
     """Typed orders with a valid purchase time.
 
     Timestamps must be exactly 'yyyy-MM-dd HH:mm:ss' and name a real instant;
     status loses surrounding white space; adds purchase_year, purchase_month,
     calendar delivery_days and is_late (1 only when delivered after estimate).
+    With `dropped`, the job that uses the result also counts the orders dropped for a
+    missing and for an invalid purchase time.
     """
-    o = distinct_orders(orders_raw).select(
+    o = distinct_orders(orders_raw)
+    if dropped is not None:
+        o = o.observe(dropped, *[F.count_if(_purchase_time_flaw() == flaw).alias(flaw) for flaw in ("missing", "invalid")])
+    o = o.select(
         "order_id",
         "customer_id",
         strip_ws("order_status").alias("order_status"),
@@ -62,15 +74,8 @@ def clean_orders(orders_raw: DataFrame) -> DataFrame:
 
 def purchase_time_drops(orders_raw: DataFrame) -> DataFrame:
     """Rows clean_orders drops, per reason: 'missing' (NULL, empty, '\\N') or 'invalid' purchase time."""
-    raw = distinct_orders(orders_raw).select("order_purchase_timestamp")
-    text = F.col("order_purchase_timestamp")
-    reason = (
-        F.when(text.isNull() | (strip_ws(text) == "") | (text == "\\N"), "missing")
-        .when(timestamp(text).isNull(), "invalid")
-    )
-    return raw.select(reason.alias("reason")).filter("reason IS NOT NULL").groupBy("reason").count().withColumnRenamed(
-        "count", "rows"
-    )
+    flaws = distinct_orders(orders_raw).select(_purchase_time_flaw().alias("reason")).filter("reason IS NOT NULL")
+    return flaws.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def clean_items(items_raw: DataFrame, drop_nonpositive: bool = True) -> DataFrame:

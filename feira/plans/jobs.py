@@ -38,8 +38,9 @@ def _fact(spark: SparkSession, root: str, with_timestamps: bool = False) -> Data
 
 # ---- cleaning -------------------------------------------------------------------------------
 
-def clean_orders(spark, root):
-    return C.clean_orders(Marketplace(spark, root).order_headers)
+def clean_orders(spark, root, out=None):
+    """Clean orders, stored; the numbers of orders dropped for their purchase time lie beside them."""
+    return PUB.clean_orders_build(Marketplace(spark, root).order_headers, out or scratch_path(spark, "clean-orders"))[0]
 
 
 def clean_items(spark, root):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feira.operators import checks as K
@@ -46,6 +46,15 @@ def curated_fact_build(spark: SparkSession, tables, path: str) -> tuple[DataFram
     return back, spark.read.parquet(beside)
 
 
+def clean_orders_build(orders_raw: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the clean orders to '<out>/orders' and, counted in the same pass, the orders dropped per reason to '<out>/dropped'."""
+    spark, dropped = orders_raw.sparkSession, Observation()
+    orders = C.clean_orders(orders_raw, dropped)
+    orders.write.mode("overwrite").parquet(f"{out}/orders")
+    spark.createDataFrame(list(dropped.get.items()), "reason string, rows long").write.mode("overwrite").parquet(f"{out}/dropped")
+    return spark.read.schema(orders.schema).parquet(f"{out}/orders"), spark.read.parquet(f"{out}/dropped")
+
+
 def fact_reports(fact: DataFrame) -> dict[str, DataFrame]:
     """The six fact reports with the fact job's top-N choices."""
     return {

@@ -3,13 +3,17 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from feira.operators import checks as K
 from feira.operators import clean as C
 from feira.operators import reports as B
 from feira.operators import serving as S
-from feira.operators.lines import item_revenue_batch, line_quality_counters, monthly_orders_batch, payment_totals_batch
+from feira.operators.lines import (REASONS, counted_reasons, item_revenue_batch, line_quality_counters, monthly_orders_batch,
+                                   payment_totals_batch)
 from feira.operators.sentiment import product_sentiment_from, product_sentiment_stats, review_sentiment_scores, review_text_coverage
+from feira.plans.publish import clean_orders_build
 from feira.sources import sinks as W
 from feira.sources.workspace import scratch_path
 from tests.shop import shop_tables
@@ -174,3 +178,27 @@ def test_line_jobs_count_what_they_reject(spark):
     assert rows(line_quality_counters(items, orders, payments)) == [
         ("items", "malformed", 1), ("items", "non_positive", 1), ("items", "valid", 2), ("orders", "not_delivered", 1),
         ("orders", "valid", 1), ("payments", "negative", 1), ("payments", "valid", 2)]
+
+
+def test_counts_from_the_running_jobs(spark, shop):
+    """Each counter once, on made-up lines: what the jobs count on the way equals a count of its own."""
+    header = "order_id,x,y,z,w,v,u,t"
+    texts = {
+        "items": ["o1,1,p1,s,d,10.0,2.0", header, "o3,1,p2,s,d,x,1", "o4,1,p2,s,d,0,1"],
+        "orders": ["o1,c,delivered,2021-03-01 10:00:00,,,,", header, "o2,c,shipped,,,,,", "o3,c,delivered,,,,,", "o4,c,delivered,soon,,,,"],
+        "payments": ["o1,1,boleto,1,5.00", header, "o3,1,boleto,1,-1", "o4,1,boleto,1,x"],
+    }
+    lines = {source: spark.createDataFrame([(t,) for t in found], "line string") for source, found in texts.items()}
+    seen = {source: Observation() for source in lines}
+    for source, job in (("items", item_revenue_batch), ("orders", monthly_orders_batch), ("payments", payment_totals_batch)):
+        job(lines[source], reasons=seen[source])[0].collect()
+    counted = rows(counted_reasons(spark, seen))
+    assert counted == rows(line_quality_counters(*lines.values()))
+    assert {reason for _, reason, _ in counted} == set(REASONS)
+
+    late = shop["order_headers"].limit(1).withColumns({"order_id": F.lit("o6"), "order_purchase_timestamp": F.lit(None).cast("string")})
+    orders, dropped = clean_orders_build(shop["order_headers"].unionByName(late), scratch_path(spark, "clean-orders"))
+    assert rows(dropped) == [("invalid", 1), ("missing", 1)]
+    assert {r.order_id for r in orders.collect()} == {"o1", "o2", "o3", "o4"}
+    orders, dropped = clean_orders_build(late.limit(0), scratch_path(spark, "clean-orders"))
+    assert orders.count() == 0 and all(r.rows == 0 for r in dropped.collect())
