@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.numeric import ratio, round_half_up
 from feira.operators.ranking import positions
+from feira.sources.workspace import freeze
 
 MODEL_BASELINE = "popularity_category_affinity"
 MODEL_SENTIMENT = "nlp_sentiment_popularity"
@@ -180,20 +181,61 @@ def category_product_ranks(features: DataFrame, rankings: tuple[str, ...] = RANK
     return res
 
 
+#: Customers who exclude more products than this get their walk from joins, so that the arrays of all others stay short.
+MANY_EXCLUDED = 200
+
+
 def category_walk(
     customer_categories: DataFrame,
     exclude: DataFrame,
     cat_ranks: DataFrame,
     global_ranks: DataFrame,
     pool: int,
+    many: int = MANY_EXCLUDED,
 ) -> DataFrame:
     """The first `pool` products of each customer's walk: (customer_unique_id, product_id, pool_pos).
 
     customer_categories: (customer_unique_id, category) to walk, alphabetically.
     exclude: (customer_unique_id, product_id) never to take.
     cat_ranks: (category, rank, product_id); global_ranks: (rank, product_id).
+    Both ways of walking give the same lists; `many` only decides who takes which.
     """
     cust = "customer_unique_id"
+    heavy = exclude.groupBy(cust).agg(F.count_distinct("product_id").alias("n")).filter(F.col("n") > many)
+    heavy = freeze(heavy)
+    if heavy.isEmpty():
+        return _walk_by_arrays(customer_categories, exclude, cat_ranks, global_ranks, pool)
+    others = [df.join(heavy, cust, "left_anti") for df in (customer_categories, exclude)]
+    return _walk_by_arrays(*others, cat_ranks, global_ranks, pool).unionByName(
+        _walk_by_joins(customer_categories, exclude, heavy, cat_ranks, global_ranks, pool))
+
+
+def _walk_by_joins(categories: DataFrame, exclude: DataFrame, heavy: DataFrame, cat_ranks: DataFrame, global_ranks: DataFrame,
+                   pool: int) -> DataFrame:
+    """The walks of the customers in `heavy`, who exclude `n` products each: one row for each rank that they may need."""
+    cust = "customer_unique_id"
+    first = lambda df, *order: df.withColumn("pool_pos", F.row_number().over(Window.partitionBy(cust).orderBy(*order))).filter(
+        F.col("pool_pos") <= pool)
+    ranks_up_to = lambda last: F.explode(F.sequence(F.lit(1), F.least(F.col("n") + pool, last).cast("int"))).alias("rank")
+    longest = cat_ranks.groupBy("category").agg(F.max("rank").alias("last"))
+    reached = categories.select(cust, "category").distinct().join(heavy, cust).join(longest, "category").select(
+        cust, "category", ranks_up_to(F.col("last")))
+    taken = freeze(first(reached.join(cat_ranks, ["category", "rank"]).join(exclude, [cust, "product_id"], "left_anti"), "category", "rank"))
+    # Whoever the categories left short goes on down the global ranking.
+    full = taken.filter(F.col("pool_pos") == pool)
+    short = heavy.join(categories, cust, "left_semi").join(full, cust, "left_anti")
+    last = global_ranks.agg(F.max("rank").alias("last"))
+    filled = (short.withColumn("last", last.scalar()).filter("last >= 1").select(cust, ranks_up_to(F.col("last"))).join(global_ranks, "rank")
+              .join(exclude, [cust, "product_id"], "left_anti").join(taken, [cust, "product_id"], "left_anti"))
+    both = taken.select(cust, "product_id", F.lit(0).alias("part"), F.col("pool_pos").alias("rank")).unionByName(
+        filled.select(cust, "product_id", F.lit(1).alias("part"), "rank"))
+    return first(both, "part", "rank").select(cust, "product_id", "pool_pos")
+
+
+def _walk_by_arrays(customer_categories: DataFrame, exclude: DataFrame, cat_ranks: DataFrame, global_ranks: DataFrame,
+                    pool: int) -> DataFrame:
+    """One ordered array of best products for each category, as long as the customer with the most exclusions needs."""
+    cust = "customer_unique_id"
     none = F.array().cast("array<string>")
     in_order = F.array_sort(F.collect_list(F.struct("rank", "product_id")))["product_id"]
     excluded = exclude.groupBy(cust).agg(F.collect_set("product_id").alias("excluded"))

@@ -2,6 +2,7 @@
 
 import random
 
+from feira.operators import recommend
 from feira.operators.recommend import category_walk
 
 
@@ -45,9 +46,29 @@ def test_bounded_walk_matches_brute_force(spark):
     cr = spark.createDataFrame([(k, i + 1, p) for k, ps in cat_ranks.items() for i, p in enumerate(ps)],
                                "category string, rank int, product_id string")
     gr = spark.createDataFrame([(i + 1, p) for i, p in enumerate(glob)], "rank int, product_id string")
-    for pool in (3, 10):
+    for pool, many in ((3, 200), (10, 200), (3, 5), (10, 1)):
         got = {}
-        for r in category_walk(cc, ex, cr, gr, pool).orderBy("customer_unique_id", "pool_pos").collect():
+        for r in category_walk(cc, ex, cr, gr, pool, many).orderBy("customer_unique_id", "pool_pos").collect():
             got.setdefault(r["customer_unique_id"], []).append(r["product_id"])
         want = {c: v for c, v in brute_walk(cust_cats, excl, cat_ranks, glob, pool).items() if v}
         assert got == want
+
+
+def test_one_heavy_buyer_leaves_other_arrays_short(spark, monkeypatch):
+    """A buyer of 100,000 products among ordinary ones: no array reaches further than the others need."""
+    products = spark.range(1, 100_101).selectExpr("cast(id AS int) AS rank", "concat('p', id) AS product_id")
+    ranks = products.selectExpr("'k' AS category", "rank", "product_id")
+    people = spark.createDataFrame([("heavy", "k"), ("light", "k")], "customer_unique_id string, category string")
+    exclude = products.filter("rank <= 100000").selectExpr("'heavy' AS customer_unique_id", "product_id").union(
+        spark.createDataFrame([("light", "p2")]))
+    by_arrays, longest = recommend._walk_by_arrays, []
+
+    def watched(categories, excluded, *args):
+        longest.append(excluded.groupBy("customer_unique_id").count().agg({"count": "max"}).first()[0])
+        return by_arrays(categories, excluded, *args)
+
+    monkeypatch.setattr(recommend, "_walk_by_arrays", watched)
+    got = {(r.customer_unique_id, r.pool_pos): r.product_id for r in category_walk(people, exclude, ranks, products, 3).collect()}
+    assert longest == [1]
+    assert got == {("light", 1): "p1", ("light", 2): "p3", ("light", 3): "p4",
+                   ("heavy", 1): "p100001", ("heavy", 2): "p100002", ("heavy", 3): "p100003"}
