@@ -17,6 +17,9 @@ from feira.sources.workspace import freeze
 
 _POS_BITS = 33
 
+#: Up to so many blocks, their table goes to every task, which saves an exchange of all ranked rows.
+_BROADCAST_BLOCKS = 200_000
+
 
 def positions(
     df: DataFrame, order: list[Column | str], group: list[str] | tuple[str, ...] = (), name: str = "rank"
@@ -41,6 +44,8 @@ def positions(
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     renamed = {"_part": "_b_part", **{g: f"_b_g{i}" for i, g in enumerate(group)}}
     blocks = blocks.select(*[F.col(a).alias(b) for a, b in renamed.items()], "_start", "_offset")
+    if blocks.count() <= _BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
     cond = [rows[a].eqNullSafe(blocks[b]) for a, b in renamed.items()]
     joined = rows.join(blocks, cond, "inner")
     return joined.select(
