@@ -44,7 +44,7 @@ END_OF_DOCUMENT = 2
 POOL, RESERVE = 4096, 1024
 
 #: Encoded words that a worker keeps at most; it forgets them all when full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 IDS = ", ids binary"

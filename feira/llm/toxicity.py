@@ -31,7 +31,7 @@ LEAST_DOCUMENTS = 3
 ALPHA, BETA, L1, L2, PASSES = 1.0, 1.0, 16.0, 0.01, 8
 
 #: Hashed words that a worker keeps at most; it forgets them all when full.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 
 MARKS = ".,;:!?\"'()[]{}*#-_…«»“”¡¿"
 
@@ -85,10 +85,14 @@ class ToxicityModel(NamedTuple):
 
 def train(texts: list[bytes], labels: list[int]) -> list[tuple[int, float]]:
     """(feature, weight) of every weight that isn't zero; the bias comes first, as feature 0."""
-    rows, bins = [np.unique(features(text)) for text in texts], np.zeros(1 << 24, np.int32)
-    for row in rows:  # most features are in one document; counts by hash drop them before the exact count
-        np.add.at(bins, row >> np.uint64(40), 1)
-    rows = [row[bins[row >> np.uint64(40)] >= LEAST_DOCUMENTS] for row in rows]
+    # Most features are in one document. Counts by hash tell which ones, so that they are never held all at once.
+    bins = np.zeros(1 << 24, np.int32)
+    for text in texts:
+        np.add.at(bins, np.unique(features(text)) >> np.uint64(40), 1)
+    rows = []
+    for text in texts:
+        row = np.unique(features(text))
+        rows.append(row[bins[row >> np.uint64(40)] >= LEAST_DOCUMENTS])
     named, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *rows]), return_counts=True)
     named = named[times >= LEAST_DOCUMENTS]
 
