@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -352,6 +353,36 @@ def evaluate_ranking(recs: DataFrame, holdout: DataFrame, k: int = 10, model: st
     return with_f1(one)
 
 
+def compare_hits(base: DataFrame, sent: DataFrame, holdout: DataFrame) -> DataFrame:
+    """One row: customers with a held-out product, and those for whom only the one or only the other list holds it."""
+    pair = ["customer_unique_id", "product_id"]
+    marked = holdout.select(*pair)
+    for lists, mark in ((base, "_base"), (sent, "_sent")):
+        marked = marked.join(lists.select(*pair).distinct().withColumn(mark, F.lit(True)), pair, "left")
+    in_base, in_sent = F.col("_base").isNotNull(), F.col("_sent").isNotNull()
+    return marked.agg(F.count(F.lit(1)).alias("eligible_customers"), F.count_if(in_base & ~in_sent).alias("only_baseline"),
+                      F.count_if(in_sent & ~in_base).alias("only_sentiment"))
+
+
+def lift_interval(hits: DataFrame, seed: int = 42, resamples: int = 100_000) -> DataFrame:
+    """Add the difference of the hit rates, in points, and its 95% bootstrap interval to the row of compare_hits.
+
+    A customer counts for one list, for the other, or for neither. How many of each kind a
+    resample draws follows a multinomial distribution of the three counts, so resamples are
+    drawn from the counts alone, whatever the number of customers.
+    """
+    n, only_base, only_sent = hits.first()
+    lift = low = high = None
+    if n:
+        shares = [only_base / n, only_sent / n, (n - only_base - only_sent) / n]
+        drawn = np.random.default_rng(seed).multinomial(n, shares, resamples)
+        low, high = (float(x) for x in np.percentile(100 * (drawn[:, 1] - drawn[:, 0]) / n, [2.5, 97.5]))
+        lift = 100 * (only_sent - only_base) / n
+    return hits.sparkSession.createDataFrame(
+        [(n, only_base, only_sent, lift, low, high)],
+        "eligible_customers bigint, only_baseline bigint, only_sentiment bigint, lift_points double, low double, high double")
+
+
 def evaluate_future(recs: DataFrame, future: DataFrame, k: int = 10, model: str = MODEL_BASELINE) -> DataFrame:
     """Hit rate, precision, recall and F1 at k against all products that each customer bought later."""
     pair = ["customer_unique_id", "product_id"]

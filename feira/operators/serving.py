@@ -151,6 +151,26 @@ def recommendation_list_stats(docs: DataFrame) -> DataFrame:
     )
 
 
+#: Up to so many ids are handed to the scan itself, which then reads only the parts of the table that can hold them.
+MOST_FILTERED_IDS = 1000
+
+
+def customers_of_products(entries: DataFrame, asked: DataFrame) -> DataFrame:
+    """Who is recommended the products in `asked`, from list entries stored in order of product_id.
+
+    One row per distinct id and customer with that entry's rank and score; an id in nobody's
+    list gives one row without them. A NULL isn't an id.
+    """
+    ids = asked.select("product_id").dropna().distinct()
+    few = [r.product_id for r in ids.limit(MOST_FILTERED_IDS + 1).collect()]
+    if len(few) <= MOST_FILTERED_IDS:
+        entries = entries.filter(F.col("product_id").isin(few))
+    # A best-seller stands in most lists: as the left side of a semi join its rows can be split over tasks.
+    found = entries.join(ids, "product_id", "left_semi").select("product_id", "customer_unique_id", "rank", "score")
+    missing = ids.join(found.select("product_id").distinct(), "product_id", "left_anti")
+    return found.unionByName(missing, allowMissingColumns=True)
+
+
 def customers_for_product(docs: DataFrame, product_id: str) -> DataFrame:
     """Customers whose list contains product_id, with that entry's rank and score."""
     match = F.filter("recommendations", lambda e: e["product_id"] == F.lit(product_id))

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from feira.functions.sentiment import CORE_LEXICON
 from feira.operators import als as A
+from feira.operators import buyers as Y
 from feira.operators import checks as K
 from feira.operators import clean as C
 from feira.operators import orders as O
 from feira.operators import places as L
 from feira.operators import recommend as R
 from feira.operators import reports as B
+from feira.operators import review_words as T
 from feira.operators import sellers as V
 from feira.operators import sentiment as N
 from feira.operators import serving as S
@@ -187,6 +189,10 @@ def review_sentiment_model(spark, root, out=None):
     return PUB.review_sentiment_model(Marketplace(spark, root).order_reviews, out or scratch_path(spark, "review-model"))[0]
 
 
+def complaint_words(spark, root):
+    return T.complaint_words(Marketplace(spark, root).order_reviews)
+
+
 def sentiment_summary(spark, root):
     return N.sentiment_summary(review_sentiment_scores(spark, root))
 
@@ -276,6 +282,10 @@ def compare_recommenders(spark, root):
     return P.compare_recommenders(Marketplace(spark, root))
 
 
+def recommender_lift_interval(spark, root):
+    return P.recommender_lift_interval(Marketplace(spark, root))
+
+
 def future_purchase_evaluation(spark, root, cutoff: str = "2023-03", k: int = 10):
     return P.future_purchase_evaluation(Marketplace(spark, root), cutoff, k)
 
@@ -358,6 +368,13 @@ def published_customer_lookup(spark, root, published: str, asked: DataFrame | No
     return S.published_lists(_documents(spark, root, published), asked, resolve_category(spark, root))
 
 
+def published_product_lookup(spark, root, published: str, asked: DataFrame | None = None):
+    """Who is recommended the products in `asked` (default: all products), from the entries stored by product."""
+    asked = Marketplace(spark, root).products if asked is None else asked
+    entries = spark.read.schema(PUB.RECOMMENDED_PRODUCTS_DDL).parquet(f"{published.rstrip('/')}/recommended_products")
+    return S.customers_of_products(entries, asked)
+
+
 def most_recommended_products(spark, root, published: str | None = None):
     return S.most_recommended_products(_documents(spark, root, published), resolve_category(spark, root), 10)
 
@@ -383,6 +400,13 @@ def approx_monthly_buyers(spark, root, rsd: float = 0.01):
     )
 
 
+def buyers_in_month_spans(spark, root, path: str | None = None):
+    """Estimated distinct buyers of every span of months, from the summaries stored at `path`."""
+    path = path or scratch_path(spark, "month-buyers")
+    Y.write_month_summaries(_inter(spark, root), path)
+    return Y.buyers_in_spans(Y.read_month_summaries(spark, path))
+
+
 # ---- checks ---------------------------------------------------------------------------------
 
 def row_counts(spark, root):

@@ -21,6 +21,7 @@ RECOMMENDATION_DOC_DDL = (
     "customer_unique_id string, recommendations array<struct<rank:int,product_id:string,score:double,"
     "popularity_score:double,sentiment_score:double>>, n_recommendations int, model string, generated_at timestamp_ntz"
 )
+RECOMMENDED_PRODUCTS_DDL = "customer_unique_id string, product_id string, rank int, score double"
 
 
 def curated_fact_build(spark: SparkSession, tables, path: str) -> tuple[DataFrame, DataFrame]:
@@ -124,6 +125,8 @@ def recommendation_documents(tables, generated_at: dt.datetime | None = None, k:
 def recommendations_publish(spark: SparkSession, tables, out: str, fact: DataFrame | None = None) -> DataFrame:
     """Replace product_sentiment and both recommendation tables; write the flattened lists as CSV.
 
+    The entries of `recommendations` are also stored by product, as `recommended_products`, for
+    lookups the other way round.
     Returns both tables flattened: (model, customer_unique_id, rank, product_id).
     """
     sentiment, base_docs, sent_docs = recommendation_documents(tables, fact=fact)
@@ -131,6 +134,7 @@ def recommendations_publish(spark: SparkSession, tables, out: str, fact: DataFra
         "product_sentiment": (sentiment, ["product_id"]),
         "baseline_recommendations": (base_docs, ["customer_unique_id"]),
         "recommendations": (sent_docs, ["customer_unique_id"]),
+        "recommended_products": (R.flatten_recommendations(sent_docs), ["product_id", "customer_unique_id"]),
     }, out)
     flat = None
     for name in ("baseline_recommendations", "recommendations"):

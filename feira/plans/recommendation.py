@@ -87,31 +87,45 @@ def leave_one_out(tables, seed: int = 42, fact: DataFrame | None = None) -> Spli
                  R.training_reviews(tables["order_reviews"], inter, holdout, full=True))
 
 
-def compare_recommenders(
+def leave_one_out_lists(
     tables,
+    split: Split,
     k: int = 10,
-    seed: int = 42,
     pool_factor: int = 3,
     w_pop: float = 0.6,
     w_sent: float = 0.4,
     lexicon: Lexicon = CORE_LEXICON,
-    split: Split | None = None,
-) -> DataFrame:
-    """Leave-one-out comparison of both recommenders on the same held-out products, with hit-rate lift.
+) -> tuple[DataFrame, DataFrame]:
+    """Both recommenders' lists for the customers with a held-out product.
 
     Features (popularity, review sentiment, scores, ranks, customer categories)
     come from training data only; exclusion is everything bought minus the
     held-out product.
     """
-    inter, holdout, train, train_reviews = split or leave_one_out(tables, seed)
+    inter, holdout, train, train_reviews = split
     f = build_features(train, tables, lexicon, train_reviews, w_pop, w_sent)
     eligible = holdout.select("customer_unique_id")
     cc = customer_categories(train).join(eligible, "customer_unique_id", "left_semi")
     excl = bought(inter).join(eligible, "customer_unique_id", "left_semi").join(
         holdout, ["customer_unique_id", "product_id"], "left_anti"
     )
-    base = R.recommend_baseline(cc, excl, f.ranks, k)
-    sent = R.recommend_sentiment(cc, excl, f.ranks, f.features, k, pool_factor)
+    return R.recommend_baseline(cc, excl, f.ranks, k), R.recommend_sentiment(cc, excl, f.ranks, f.features, k, pool_factor)
+
+
+def compare_recommenders(
+    tables,
+    k: int = 10,
+    seed: int = 42,
+    pool_factor: int = 3,
+    w_pop: float = 0.6,
+    w_sent: float = 0.4,
+    lexicon: Lexicon = CORE_LEXICON,
+    split: Split | None = None,
+) -> DataFrame:
+    """Leave-one-out comparison of both recommenders on the same held-out products, with hit-rate lift."""
+    split = split or leave_one_out(tables, seed)
+    holdout = split.holdout
+    base, sent = leave_one_out_lists(tables, split, k, pool_factor, w_pop, w_sent, lexicon)
     mb = R.evaluate_ranking(base, holdout, k, R.MODEL_BASELINE)
     ms = R.evaluate_ranking(sent, holdout, k, R.MODEL_SENTIMENT)
     b = R.scalars(mb.select("hit_rate"))
@@ -126,6 +140,12 @@ def compare_recommenders(
     return mb.unionByName(ms)
 
 
+def recommender_lift_interval(tables, k: int = 10, seed: int = 42) -> DataFrame:
+    """Whether the sentiment recommender beats the popularity one: a 95% interval for the difference of their hit rates."""
+    split = leave_one_out(tables, seed)
+    return R.lift_interval(R.compare_hits(*leave_one_out_lists(tables, split, k), split.holdout), seed)
+
+
 def future_purchase_evaluation(tables, cutoff: str = "2023-03", k: int = 10, lexicon: Lexicon = CORE_LEXICON) -> DataFrame:
     """Both recommenders, trained on what came before the cutoff month, against new products bought from then on."""
     customer, pair = "customer_unique_id", ["customer_unique_id", "product_id"]
