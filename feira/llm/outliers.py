@@ -11,6 +11,10 @@ covariance anew, so outliers lose their say. All steps are grouped aggregates: m
 products, and quantiles of rounded distances, whose partial results stay small however
 large a group is.
 
+Small groups say little about what is usual. Each group's estimate is therefore mixed with
+that of all groups together, and this one with a wide guess, as if each brought a fixed
+number of texts: the more texts a group has, the more it is judged by itself.
+
 The measures are rates for each word, damped for short texts, on a logarithmic or square
 root scale. A floor under their variance lets groups pass in which a measure is nearly
 always zero.
@@ -31,8 +35,11 @@ LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW_WORDS = 10, 20, 5
 #: Words of typical text that each text's rates are mixed with, and their mean length.
 DAMPING_WORDS, DAMPING_LENGTH = 50, 5
 
-#: Share of a group that estimates its centre; concentration steps; groups below this size are pooled.
-SHARE, STEPS, LEAST_GROUP = 0.5, 5, 50
+#: Share of a group that estimates its centre; concentration steps.
+SHARE, STEPS = 0.5, 5
+
+#: So many texts all groups together add to each group's estimate, and the wide guess to theirs.
+PRIOR_TEXTS = 25
 
 #: Makes the covariance of the closer half of a normal distribution in four dimensions that of the whole.
 CONSISTENCY = 2.11
@@ -40,6 +47,12 @@ CONSISTENCY = 2.11
 #: Smallest standard deviation of each measure.
 FLOORS = {"x0": 0.03, "x1": 0.05, "x2": 0.05, "x3": 0.08}
 
+#: The wide guess: standard deviations of so many times the smallest.
+WIDE = 5
+
+#: Tables with one row for each group are broadcast up to this number of groups.
+MOST_BROADCAST = 100_000
+
 #: The 0.9999 quantile of the chi-square distribution with four degrees of freedom.
 FARTHEST = 23.51
 
@@ -91,27 +104,14 @@ def measures() -> list[Column]:
               for name, x in (("n_symbols", "x1"), ("n_dup_lines", "x2"), ("n_repeat_words", "x3")))]
 
 
-def _with_groups(rows: DataFrame) -> DataFrame:
-    """The rows with a column `kind`: language and source; one pool for those with few rows."""
-    sizes = rows.groupBy("lang", "source").agg((F.count("*") >= LEAST_GROUP).alias("large"))
-    sizes = sizes.select(F.struct("lang", "source").alias("own"), "large")
-    kind = F.when(F.col("large"), F.to_json("own")).otherwise("")
-    return rows.withColumn("own", F.struct("lang", "source")).join(
-        sizes.withColumnRenamed("own", "of"), F.col("own").eqNullSafe(F.col("of"))).withColumn("kind", kind).drop("own", "of", "large")
-
-
-def _triangle(name: str) -> list[Column]:
-    """Cholesky factor of a group's covariance, row by row, as columns l_ij."""
-    factor: dict[tuple[int, int], Column] = {}
-    for i, j in ((i, j) for i in range(len(NAMES)) for j in range(i + 1)):
-        covariance = F.col(f"{name}{j}{i}")
-        rest = covariance - sum((factor[i, k] * factor[j, k] for k in range(j)), F.lit(0.0))
-        factor[i, j] = F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / factor[j, j]
-    return [value.alias(f"l{i}{j}") for (i, j), value in factor.items()]
+def _by_group(table: DataFrame) -> DataFrame:
+    """A table with one row for each group, stored, and sent to every task unless there are very many groups."""
+    table = freeze(table)
+    return F.broadcast(table) if table.count() <= MOST_BROADCAST else table
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
-    """Mean and triangular factor of the covariance for each kind."""
+    """Number of rows, means m_i and covariances c_ij for each kind."""
     means = [F.avg(x).alias(f"m{i}") for i, x in enumerate(NAMES)]
     products = [F.avg(F.col(a) * F.col(b)).alias(f"p{NAMES.index(a)}{NAMES.index(b)}") for a, b in PAIRS]
     found = rows.groupBy("kind").agg(F.count("*").alias("size"), *means, *products)
@@ -120,8 +120,36 @@ def _estimate(rows: DataFrame) -> DataFrame:
         i, j = NAMES.index(a), NAMES.index(b)
         floor = FLOORS[a] ** 2 if i == j else 0.0
         covariances.append((CONSISTENCY * (F.col(f"p{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")) + floor).alias(f"c{i}{j}"))
-    kept = ["kind", "size", *(f"m{i}" for i in range(len(NAMES)))]
-    return found.select(*kept, *covariances).select(*kept, *_triangle("c"))
+    return found.select("kind", "size", *(f"m{i}" for i in range(len(NAMES))), *covariances)
+
+
+def _mixed_with_all(estimate: DataFrame) -> DataFrame:
+    """Each kind's estimate mixed with that of all kinds together, by its number of rows."""
+    places = [(NAMES.index(a), NAMES.index(b)) for a, b in PAIRS]
+    weighted = lambda value: F.sum(F.col("size") * value) / F.sum("size")
+    means = [weighted(F.col(f"m{i}")).alias(f"m{i}") for i in range(len(NAMES))]
+    products = [weighted(F.col(f"c{i}{j}") + F.col(f"m{i}") * F.col(f"m{j}")).alias(f"p{i}{j}") for i, j in places]
+    every = estimate.agg(F.sum("size").alias("size"), *means, *products).first()
+    if every.size is None:
+        return estimate
+    of_all = lambda i, j: (every.size * (every[f"p{i}{j}"] - every[f"m{i}"] * every[f"m{j}"]) + (
+        PRIOR_TEXTS * (WIDE * FLOORS[NAMES[i]]) ** 2 if i == j else 0.0)) / (every.size + PRIOR_TEXTS)
+    own = F.col("size") / (F.col("size") + PRIOR_TEXTS)
+    apart = lambda i: F.col(f"m{i}") - every[f"m{i}"]
+    return estimate.select(
+        "kind", "size", *((own * F.col(f"m{i}") + (1 - own) * every[f"m{i}"]).alias(f"m{i}") for i in range(len(NAMES))),
+        *((own * F.col(f"c{i}{j}") + (1 - own) * of_all(i, j) + own * (1 - own) * apart(i) * apart(j)).alias(f"c{i}{j}")
+          for i, j in places))
+
+
+def _with_triangle(estimate: DataFrame) -> DataFrame:
+    """The means, and the Cholesky factor of each kind's covariance, row by row, as columns l_ij."""
+    factor: dict[tuple[int, int], Column] = {}
+    for i, j in ((i, j) for i in range(len(NAMES)) for j in range(i + 1)):
+        rest = F.col(f"c{j}{i}") - sum((factor[i, k] * factor[j, k] for k in range(j)), F.lit(0.0))
+        factor[i, j] = F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / factor[j, j]
+    return estimate.select("kind", *(f"m{i}" for i in range(len(NAMES))),
+                           *(value.alias(f"l{i}{j}") for (i, j), value in factor.items()))
 
 
 def _distance() -> Column:
@@ -134,17 +162,16 @@ def _distance() -> Column:
 
 
 def robust_distances(rows: DataFrame) -> DataFrame:
-    """The rows (kind and measures) with `distance`, squared, from their kind's centre, and `size`, the rows behind it."""
+    """The rows (kind and measures) with `distance`, squared, from what is usual for their kind."""
     grid = lambda value: F.round(value, 3)
-    centre = rows.groupBy("kind").agg(*(F.percentile(grid(x), 0.5).alias(f"m{i}") for i, x in enumerate(NAMES)))
+    centre = _by_group(rows.groupBy("kind").agg(*(F.percentile(grid(x), 0.5).alias(f"m{i}") for i, x in enumerate(NAMES))))
     start = sum((((F.col(x) - F.col(f"m{i}")) / FLOORS[x]) ** 2 for i, x in enumerate(NAMES)), F.lit(0.0))
     near = rows.join(centre, "kind").select("kind", *NAMES, start.alias("distance"))
     for _ in range(STEPS):
-        edge = near.groupBy("kind").agg(F.percentile(F.round(F.log1p("distance"), 3), SHARE).alias("edge"))
-        closest = near.join(edge, "kind").filter(F.round(F.log1p("distance"), 3) <= F.col("edge"))
-        estimate = freeze(_estimate(closest))
-        near = rows.join(estimate, "kind").withColumn("distance", _distance())
-    return near
+        edge = _by_group(near.groupBy("kind").agg(F.percentile(grid(F.log1p("distance")), SHARE).alias("edge")))
+        estimate = freeze(_estimate(near.join(edge, "kind").filter(grid(F.log1p("distance")) <= F.col("edge"))))
+        near = rows.join(_by_group(_with_triangle(estimate)), "kind").withColumn("distance", _distance())
+    return rows.join(_by_group(_with_triangle(_mixed_with_all(estimate))), "kind").withColumn("distance", _distance())
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
@@ -152,14 +179,12 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept. Words end at ASCII white space. Null and empty texts have no words
-    and fail. Languages and sources with fewer than 50 texts, null ones included, are judged
-    together (texts that fail the fixed rules aside); if they are still fewer, only the fixed rules apply. Repeated rows count as
+    and fail. Null languages and sources are groups like any other. Repeated rows count as
     often as they occur and are judged alike.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     counted = freeze(text_statistics(documents).withColumn("base_failed", failed).select("*", *measures()))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    judged = robust_distances(_with_groups(counted.filter("not base_failed")))
-    far = (F.col("distance") > FARTHEST) & (F.col("size") >= SHARE * LEAST_GROUP)
-    return judged.select(*counts, (~far).alias("kept")).unionByName(
+    judged = robust_distances(counted.filter("not base_failed").withColumn("kind", F.to_json(F.struct("lang", "source"))))
+    return judged.select(*counts, (F.col("distance") <= FARTHEST).alias("kept")).unionByName(
         counted.filter("base_failed").select(*counts, F.lit(False).alias("kept")))

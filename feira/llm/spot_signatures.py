@@ -5,7 +5,8 @@ through menus and lists. Each of them is an anchor; its signature is the anchor
 two content words that follow, other common words skipped. The set of signatures describes
 a text, and changes only where the text does. Texts without common words still get a
 signature here and there: a content word also serves as anchor if its hash is divisible
-by eight or the same word follows. Sets of very short texts also hold their words.
+by eight or the same word follows. A text's first eight words are members by themselves,
+so that a text of a few words has some, too.
 
 Likeness is the Jaccard coefficient of two sets. It can't exceed the ratio of their
 sizes, so a search for similar texts compares sets of the same or the next size class only,
@@ -31,8 +32,8 @@ COMMON_WORDS = (
 #: One of so many content words is an anchor too.
 RARE_ANCHORS = 8
 
-#: Smaller sets also hold the text's words.
-LEAST_SIGNATURES = 8
+#: So many words at the start of a text are members of its set.
+OPENING_WORDS = 8
 
 #: Ranges of ids that documents are dealt into, for each shuffle partition.
 RANGES = 4
@@ -53,8 +54,8 @@ def signatures(text: Column) -> Column:
                                .when((F.get(words, at) % RARE_ANCHORS == 0) | (F.get(words, at) == after), at))
                 return F.when(before.isNotNull() & after.isNotNull(), F.xxhash64(before, F.get(words, at), after))
 
-            found = F.array_distinct(F.filter(F.transform(places, spot), lambda h: h.isNotNull()))
-            return let(found, lambda h: F.when(F.size(h) < LEAST_SIGNATURES, F.array_union(h, words)).otherwise(h))
+            found = F.filter(F.transform(places, spot), lambda h: h.isNotNull())
+            return F.array_union(F.slice(words, 1, OPENING_WORDS), found)
 
         return let(content, spots)
 

@@ -2,10 +2,12 @@
 
 import hashlib
 import random
+import re
 
+import xxhash
 from pyspark.sql import functions as F
 
-from feira.llm.spot_signatures import compare_with_edits, fingerprint, likeness, signatures, similar_texts
+from feira.llm.spot_signatures import COMMON_WORDS, compare_with_edits, fingerprint, likeness, signatures, similar_texts
 
 
 def texts(seed, size=60):
@@ -54,3 +56,35 @@ def test_search_equals_all_pairs(spark):
     assert len(expected) >= 5 and {frozenset((row.a, row.b)) for row in found} == expected and len(found) == len(expected)
     pair = spark.createDataFrame([([1, 2, 3], [3, 4])], "a array<long>, b array<long>")
     assert pair.select(likeness(F.col("a"), F.col("b"))).first()[0] == 0.25
+
+
+def plain_signatures(text):
+    """The set as words: the first eight, and each anchor with the two content words that follow."""
+    words = re.findall(r"[^\W_]+", text.lower())
+    places = [i for i, word in enumerate(words) if word not in COMMON_WORDS]
+    found = {*words[:8]}
+    for k, at in enumerate(places[:-1]):
+        after = words[places[k + 1]]
+        if at > 0 and at - 1 not in places:
+            found.add((words[at - 1], words[at], after))
+        elif xxhash.xxh64_intdigest(words[at].encode(), 42) % 8 == 0 or words[at] == after:
+            found.add((words[at], words[at], after))
+    return found
+
+
+def test_signatures_equal_plain_ones(spark):
+    cases = [*texts(8).values(), "one", "a b", "the of und", "same same same", "Ein Haus, ein HAUS und noch ein Haus", "x " * 40]
+    table = spark.createDataFrame([*enumerate(cases)], "i int, text string").select("i", signatures(F.col("text")).alias("s"))
+    found = {row.i: {*row.s} for row in table.collect()}
+    plain = [plain_signatures(text) for text in cases]
+    for i in range(len(cases)):
+        assert len(found[i]) == len(plain[i]), cases[i]
+        for k in range(i):
+            assert len(found[i] & found[k]) == len(plain[i] & plain[k])
+
+
+def test_one_more_word_changes_little_at_any_length(spark):
+    words = [w for i in range(40) for w in ("the", f"w{i}", f"v{i}")]
+    table = spark.createDataFrame([(n, " ".join(words[:n])) for n in range(2, 60)], "n int, text string")
+    found = {row.n: {*row.s} for row in table.select("n", signatures(F.col("text")).alias("s")).collect()}
+    assert all(len(found[n] ^ found[n + 1]) <= 2 for n in range(2, 59))
