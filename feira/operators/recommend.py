@@ -3,10 +3,11 @@
 A customer is a customer_unique_id; interactions are delivered fact lines of
 known customers. The recommenders walk each customer's categories in
 alphabetical order taking unbought products in rank order, then fill from the
-global ranking. Each category's best products are one ordered array, joined once
-per customer and category. A customer who excludes e products finds the next P
-among the first P + e, so arrays end where the customer with the most exclusions
-needs them to, and work grows with customers x P plus exclusions.
+global ranking. Each category's best products are one ordered array, which every
+task has; lists are made in place from a customer's categories and exclusions. A
+customer who excludes e products finds the next P among the first P + e, so arrays
+end where the customer with the most exclusions needs them to, and work grows with
+customers x P plus exclusions.
 """
 
 from __future__ import annotations
@@ -31,6 +32,12 @@ def scalars(one_row: DataFrame) -> dict:
     return row.asDict() if row is not None else {}
 
 
+def constant(one_value: DataFrame) -> F.Column:
+    """The only value of a small frame, as a constant: higher-order functions don't take a subquery."""
+    text = one_value.select(F.to_json(F.struct(*one_value.columns))).first()[0]
+    return F.from_json(F.lit(text), one_value.schema)[one_value.columns[0]]
+
+
 def customer_profiles(inter: DataFrame) -> DataFrame:
     """Per customer: sorted distinct products and categories, and revenue."""
     return inter.groupBy("customer_unique_id").agg(
@@ -185,6 +192,12 @@ def category_product_ranks(features: DataFrame, rankings: tuple[str, ...] = RANK
 #: Customers who exclude more products than this get their walk from joins, so that the arrays of all others stay short.
 MANY_EXCLUDED = 200
 
+#: Up to so many customers with long exclusions have their lists joined without an exchange.
+FEW_CUSTOMERS = 20_000
+
+#: With more categories than this, their best products make too large a table for every task, and all walks come from joins.
+MANY_CATEGORIES = 1000
+
 
 def category_walk(
     customer_categories: DataFrame,
@@ -194,21 +207,51 @@ def category_walk(
     pool: int,
     many: int = MANY_EXCLUDED,
 ) -> DataFrame:
-    """The first `pool` products of each customer's walk: (customer_unique_id, product_id, pool_pos).
+    """The first `pool` products of each customer's walk: (customer_unique_id, product_id, pool_pos)."""
+    lists = walk_lists(customer_categories, exclude, cat_ranks, global_ranks, pool, many)
+    return lists.select("customer_unique_id", F.posexplode("products").alias("pos", "entry")).select(
+        "customer_unique_id", "entry.product_id", (F.col("pos") + 1).alias("pool_pos"))
 
-    customer_categories: (customer_unique_id, category) to walk, alphabetically.
-    exclude: (customer_unique_id, product_id) never to take.
-    cat_ranks: (category, rank, product_id); global_ranks: (rank, product_id).
-    Both ways of walking give the same lists; `many` only decides who takes which.
+
+def walk_lists(
+    customer_categories: DataFrame,
+    exclude: DataFrame,
+    cat_ranks: DataFrame,
+    global_ranks: DataFrame,
+    pool: int,
+    many: int = MANY_EXCLUDED,
+    many_categories: int = MANY_CATEGORIES,
+) -> DataFrame:
+    """Each customer's walk to `pool` products, as one ordered array: (customer_unique_id, products).
+
+    customer_categories: (customer_unique_id, category) to walk, alphabetically; rows may repeat.
+    exclude: (customer_unique_id, product_id) never to take; rows may repeat.
+    cat_ranks: (category, rank, product_id); global_ranks: (rank, product_id). Further columns
+    that both have become fields of the array's entries, so that lists need no join afterwards.
+    Customers come in ascending order.
+    Both ways of walking give the same lists; `many` and `many_categories` only decide who takes which.
     """
     cust = "customer_unique_id"
-    heavy = exclude.groupBy(cust).agg(F.count_distinct("product_id").alias("n")).filter(F.col("n") > many)
-    heavy = freeze(heavy)
+    if cat_ranks.select("category").distinct().count() > many_categories:
+        counts = exclude.groupBy(cust).agg(F.count_distinct("product_id").alias("n"))
+        everyone = customer_categories.select(cust).distinct().join(counts, cust, "left").fillna(0, ["n"])
+        return _walk_by_joins(customer_categories, exclude, freeze(everyone), cat_ranks, global_ranks, pool).orderBy(cust)
+    # Few customers have so many rows at all, and only theirs are looked through for repeats.
+    busy = exclude.groupBy(cust).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > many).select(cust)
+    heavy = freeze(exclude.join(busy, cust, "left_semi").groupBy(cust).agg(F.count_distinct("product_id").alias("n")).filter(
+        F.col("n") > many))
     if heavy.isEmpty():
         return _walk_by_arrays(customer_categories, exclude, cat_ranks, global_ranks, pool)
-    others = [df.join(heavy, cust, "left_anti") for df in (customer_categories, exclude)]
-    return _walk_by_arrays(*others, cat_ranks, global_ranks, pool).unionByName(
-        _walk_by_joins(customer_categories, exclude, heavy, cat_ranks, global_ranks, pool))
+    lists = _walk_by_arrays(customer_categories, exclude.join(heavy, cust, "left_anti"), cat_ranks, global_ranks, pool)
+    deep = _walk_by_joins(customer_categories, exclude, heavy, cat_ranks, global_ranks, pool).withColumnRenamed("products", "deep")
+    few = heavy.count() <= FEW_CUSTOMERS  # their lists go to every task, which leaves all others where they are
+    both = lists.join(F.broadcast(deep) if few else deep, cust, "left").select(cust, F.coalesce("deep", "products").alias("products"))
+    return both if few else both.orderBy(cust)
+
+
+def _entry(global_ranks: DataFrame) -> F.Column:
+    """What a list holds of each product: all columns of the ranking but the rank."""
+    return F.struct("product_id", *[c for c in global_ranks.columns if c not in ("rank", "product_id")])
 
 
 def _walk_by_joins(categories: DataFrame, exclude: DataFrame, heavy: DataFrame, cat_ranks: DataFrame, global_ranks: DataFrame,
@@ -221,47 +264,50 @@ def _walk_by_joins(categories: DataFrame, exclude: DataFrame, heavy: DataFrame,
     longest = cat_ranks.groupBy("category").agg(F.max("rank").alias("last"))
     reached = categories.select(cust, "category").distinct().join(heavy, cust).join(longest, "category").select(
         cust, "category", ranks_up_to(F.col("last")))
-    taken = freeze(first(reached.join(cat_ranks, ["category", "rank"]).join(exclude, [cust, "product_id"], "left_anti"), "category", "rank"))
+    placed = cat_ranks.select("category", "rank", "product_id")
+    taken = freeze(first(reached.join(placed, ["category", "rank"]).join(exclude, [cust, "product_id"], "left_anti"), "category", "rank"))
     # Whoever the categories left short goes on down the global ranking.
     full = taken.filter(F.col("pool_pos") == pool)
-    short = heavy.join(categories, cust, "left_semi").join(full, cust, "left_anti")
+    walkers = heavy.join(categories, cust, "left_semi")
+    short = walkers.join(full, cust, "left_anti")
     last = global_ranks.agg(F.max("rank").alias("last"))
-    filled = (short.withColumn("last", last.scalar()).filter("last >= 1").select(cust, ranks_up_to(F.col("last"))).join(global_ranks, "rank")
+    filled = (short.withColumn("last", last.scalar()).filter("last >= 1").select(cust, ranks_up_to(F.col("last")))
+              .join(global_ranks.select("rank", "product_id"), "rank")
               .join(exclude, [cust, "product_id"], "left_anti").join(taken, [cust, "product_id"], "left_anti"))
     both = taken.select(cust, "product_id", F.lit(0).alias("part"), F.col("pool_pos").alias("rank")).unionByName(
         filled.select(cust, "product_id", F.lit(1).alias("part"), "rank"))
-    return first(both, "part", "rank").select(cust, "product_id", "pool_pos")
+    rows = first(both, "part", "rank").select(cust, "product_id", "pool_pos").join(
+        global_ranks.select("product_id", _entry(global_ranks).alias("entry")), "product_id")
+    lists = rows.groupBy(cust).agg(F.array_sort(F.collect_list(F.struct("pool_pos", "entry")))["entry"].alias("products"))
+    return walkers.select(cust).join(lists, cust, "left").select(cust, F.coalesce("products", F.array().cast(lists.schema["products"].dataType)).alias("products"))
 
 
 def _walk_by_arrays(customer_categories: DataFrame, exclude: DataFrame, cat_ranks: DataFrame, global_ranks: DataFrame,
                     pool: int) -> DataFrame:
-    """One ordered array of best products for each category, as long as the customer with the most exclusions needs."""
+    """Every task gets the best products of each category, as many as the customer with the most exclusions needs.
+
+    Only ids and categories are exchanged, before the lists are made. Customers come in ascending order.
+    """
     cust = "customer_unique_id"
-    none = F.array().cast("array<string>")
-    in_order = F.array_sort(F.collect_list(F.struct("rank", "product_id")))["product_id"]
     excluded = exclude.groupBy(cust).agg(F.collect_set("product_id").alias("excluded"))
+    people = customer_categories.groupBy(cust).agg(F.array_sort(F.collect_set("category")).alias("categories")).join(
+        excluded, cust, "left").withColumn("excluded", F.coalesce("excluded", F.array().cast("array<string>")))
+    people = freeze(people.orderBy(cust))
     # Whoever excludes the most products reaches furthest down a ranking.
-    furthest = F.coalesce(excluded.agg(F.max(F.size("excluded"))).scalar(), F.lit(0)) + pool
-    best = cat_ranks.filter(F.col("rank") <= furthest).groupBy("category").agg(in_order.alias("best"))
-    best_of_all = F.coalesce(global_ranks.filter(F.col("rank") <= furthest).agg(in_order).scalar(), none)
+    furthest = (people.agg(F.max(F.size("excluded"))).first()[0] or 0) + pool
+    ordered = F.array_sort(F.collect_list(F.struct("rank", _entry(global_ranks).alias("entry"))))["entry"]
+    of_category = cat_ranks.filter(F.col("rank") <= furthest).groupBy("category").agg(ordered.alias("best"))
+    best = constant(of_category.agg(F.array_sort(F.collect_list(F.struct("category", "best"))).alias("best")))
+    best_of_all = constant(global_ranks.filter(F.col("rank") <= furthest).agg(ordered.alias("best")))
 
     reach = F.size("excluded") + pool
-    picks = F.slice(F.array_except(F.slice("best", 1, reach), F.col("excluded")), 1, pool)
-    walks = (
-        customer_categories.select(cust, "category").distinct()
-        .join(excluded, cust, "left")
-        .join(best, "category")
-        .withColumn("excluded", F.coalesce("excluded", none))
-        .groupBy(cust)
-        .agg(F.array_sort(F.collect_list(F.struct("category", picks.alias("picks")))).alias("walk"),
-             F.first("excluded").alias("excluded"))
-        .withColumn("taken", F.slice(F.flatten(F.col("walk")["picks"]), 1, pool))
-    )
+    left = lambda ranking: F.filter(F.slice(ranking, 1, reach), lambda entry: ~F.array_contains("excluded", entry["product_id"]))
+    own = F.filter(best, lambda of: F.array_contains("categories", of["category"]))
+    walks = people.withColumn("taken", F.slice(F.flatten(F.transform(own, lambda of: left(of["best"]))), 1, pool))
     # The global ranking fills up what the categories left short.
-    fill = F.array_except(F.slice(best_of_all, 1, reach), F.concat("excluded", "taken"))
-    lists = walks.select(cust, F.slice(F.concat("taken", fill), 1, pool).alias("products"))
-    return lists.select(cust, F.posexplode("products").alias("pos", "product_id")).select(
-        cust, "product_id", (F.col("pos") + 1).alias("pool_pos"))
+    more = F.filter(left(best_of_all), lambda entry: ~F.array_contains(F.col("taken")["product_id"], entry["product_id"]))
+    products = F.when(F.size("taken") < pool, F.slice(F.concat("taken", more), 1, pool)).otherwise(F.col("taken"))
+    return walks.select(cust, products.alias("products"))
 
 
 def _ranks_of(ranks: DataFrame, ranking: str):
@@ -272,12 +318,17 @@ def _ranks_of(ranks: DataFrame, ranking: str):
 
 
 def recommend_baseline(
-    customer_categories: DataFrame, exclude: DataFrame, ranks: DataFrame, k: int = 10
+    customer_categories: DataFrame, exclude: DataFrame, ranks: DataFrame, k: int = 10, nested: bool = False
 ) -> DataFrame:
-    """Popularity walk to k products: (customer_unique_id, rank, product_id)."""
+    """Popularity walk to k products: (customer_unique_id, rank, product_id).
+
+    nested=True gives one row per customer instead, with these entries as the array `recommendations`.
+    """
     cat, glob = _ranks_of(ranks, "popularity")
-    walk = category_walk(customer_categories, exclude, cat, glob, k)
-    return walk.select("customer_unique_id", F.col("pool_pos").cast("int").alias("rank"), "product_id")
+    walks = walk_lists(customer_categories, exclude, cat, glob, k)
+    lists = walks.select("customer_unique_id", F.transform(
+        "products", lambda p, i: F.struct((i + 1).alias("rank"), p["product_id"].alias("product_id"))).alias("recommendations"))
+    return lists if nested else lists.select("customer_unique_id", F.inline("recommendations"))
 
 
 def recommend_sentiment(
@@ -287,20 +338,21 @@ def recommend_sentiment(
     scores: DataFrame,
     k: int = 10,
     pool_factor: int = 3,
+    nested: bool = False,
 ) -> DataFrame:
-    """nlp walk to a pool of pool_factor*k, stably re-sorted by nlp_score, first k with score components."""
-    cat, glob = _ranks_of(ranks, "nlp")
-    walk = category_walk(customer_categories, exclude, cat, glob, pool_factor * k)
-    s = scores.select(
-        "product_id",
-        F.col("nlp_score").alias("score"),
-        F.col("popularity_norm").alias("popularity_score"),
-        F.col("adjusted").alias("sentiment_score"),
-    )
-    j = walk.join(s, "product_id", "inner")
-    w = Window.partitionBy("customer_unique_id").orderBy(F.desc("score"), "pool_pos")
-    out = j.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    return out.select("customer_unique_id", "rank", "product_id", "score", "popularity_score", "sentiment_score")
+    """nlp walk to a pool of pool_factor*k, stably re-sorted by nlp_score, first k with score components.
+
+    nested=True gives one row per customer instead, with these entries as the array `recommendations`.
+    """
+    parts = {"score": "nlp_score", "popularity_score": "popularity_norm", "sentiment_score": "adjusted"}
+    s = scores.select("product_id", *[F.col(c).alias(name) for name, c in parts.items()])
+    cat, glob = (r.join(s, "product_id") for r in _ranks_of(ranks, "nlp"))
+    walks = walk_lists(customer_categories, exclude, cat, glob, pool_factor * k)
+    keyed = F.transform("products", lambda p, i: F.struct(
+        p["score"].isNull().alias("unscored"), (-p["score"]).alias("falling"), i.alias("pool_pos"), p.alias("entry")))
+    lists = walks.select("customer_unique_id", F.transform(F.slice(F.array_sort(keyed), 1, k), lambda x, i: F.struct(
+        (i + 1).alias("rank"), *[x["entry"][c].alias(c) for c in ("product_id", *parts)])).alias("recommendations"))
+    return lists if nested else lists.select("customer_unique_id", F.inline("recommendations"))
 
 
 def recommend_cold_start(customers_raw: DataFrame, inter: DataFrame, ranks: DataFrame, scores: DataFrame,
@@ -400,42 +452,29 @@ def evaluate_future(recs: DataFrame, future: DataFrame, k: int = 10, model: str
 
 def nest_recommendations(
     recs: DataFrame,
-    customers: DataFrame,
+    customers: DataFrame | None = None,
     model: str = MODEL_SENTIMENT,
     generated_at: dt.datetime | None = None,
     max_customers: int | None = None,
 ) -> DataFrame:
     """One document per customer in `customers`: rank-ordered list, its length, model and generation time.
 
-    Rows without a rank are ranked by score descending, then product_id.
+    Rows without a rank are ranked by score descending, then product_id. Lists that are
+    nested already, one row for each customer, are taken as they are; they need no `customers`.
     """
     generated_at = generated_at or dt.datetime.now().replace(microsecond=0)
-    fields = ["product_id", "score", "popularity_score", "sentiment_score"]
-    r = recs
-    for f in fields[1:]:
-        if f not in r.columns:
-            r = r.withColumn(f, F.lit(None).cast("double"))
-    if "rank" not in r.columns:
-        r = r.withColumn("rank", F.lit(None).cast("int"))
-    w = Window.partitionBy("customer_unique_id").orderBy(F.desc_nulls_last("score"), "product_id")
-    r = r.withColumn("rank", F.coalesce(F.col("rank").cast("int"), F.row_number().over(w)))
-    entry = F.struct(
-        "rank", "product_id", F.col("score").cast("double").alias("score"),
-        F.col("popularity_score").cast("double").alias("popularity_score"),
-        F.col("sentiment_score").cast("double").alias("sentiment_score"),
-    )
-    lists = r.groupBy("customer_unique_id").agg(F.array_sort(F.collect_list(entry)).alias("recommendations"))
-    people = customers.select("customer_unique_id").distinct()
+    lists = recs if "recommendations" in recs.columns else _ranked_lists(recs)
+    missing = [c for c in ("score", "popularity_score", "sentiment_score")
+               if c not in lists.schema["recommendations"].dataType.elementType.names]
+    entry = lambda e: F.struct(e["rank"].alias("rank"), e["product_id"].alias("product_id"), *[
+        (F.lit(None) if c in missing else e[c]).cast("double").alias(c) for c in ("score", "popularity_score", "sentiment_score")])
+    docs = lists.select("customer_unique_id", F.transform("recommendations", entry).alias("recommendations"))
+    if customers is not None:
+        docs = customers.select("customer_unique_id").distinct().join(docs, "customer_unique_id", "left")
     if max_customers is not None:
-        people = people.orderBy("customer_unique_id").limit(max_customers)
-    docs = people.join(lists, "customer_unique_id", "left").withColumn(
-        "recommendations",
-        F.coalesce(
-            "recommendations",
-            F.array().cast("array<struct<rank:int,product_id:string,score:double,popularity_score:double,sentiment_score:double>>"),
-        ),
-    )
-    return docs.select(
+        docs = docs.orderBy("customer_unique_id").limit(max_customers)
+    none = F.array().cast("array<struct<rank:int,product_id:string,score:double,popularity_score:double,sentiment_score:double>>")
+    return docs.withColumn("recommendations", F.coalesce("recommendations", none)).select(
         "customer_unique_id",
         "recommendations",
         F.size("recommendations").cast("int").alias("n_recommendations"),
@@ -444,6 +483,17 @@ def nest_recommendations(
     )
 
 
+def _ranked_lists(recs: DataFrame) -> DataFrame:
+    """The rows of each customer as one array in rank order; missing ranks come from the score."""
+    for name, kind in {"rank": "int", "score": "double"}.items():
+        if name not in recs.columns:
+            recs = recs.withColumn(name, F.lit(None).cast(kind))
+    w = Window.partitionBy("customer_unique_id").orderBy(F.desc_nulls_last("score"), "product_id")
+    recs = recs.withColumn("rank", F.coalesce(F.col("rank").cast("int"), F.row_number().over(w)))
+    entry = F.struct("rank", *[c for c in recs.columns if c not in ("rank", "customer_unique_id")])
+    return recs.groupBy("customer_unique_id").agg(F.array_sort(F.collect_list(entry)).alias("recommendations"))
+
+
 def flatten_recommendations(docs: DataFrame) -> DataFrame:
     """One row per list entry: customer_unique_id, product_id, rank, score."""
     return docs.select("customer_unique_id", F.inline("recommendations")).select(

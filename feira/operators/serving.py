@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions.numeric import mean, ratio, round_half_up
+from feira.sources.workspace import freeze
 
 
 def _one(df: DataFrame) -> DataFrame:
@@ -154,6 +155,9 @@ def recommendation_list_stats(docs: DataFrame) -> DataFrame:
 #: Up to so many ids are handed to the scan itself, which then reads only the parts of the table that can hold them.
 MOST_FILTERED_IDS = 1000
 
+#: Up to so many ids found in lists go to every task.
+MOST_LISTED_IDS = 500_000
+
 
 def customers_of_products(entries: DataFrame, asked: DataFrame) -> DataFrame:
     """Who is recommended the products in `asked`, from list entries stored in order of product_id.
@@ -165,9 +169,11 @@ def customers_of_products(entries: DataFrame, asked: DataFrame) -> DataFrame:
     few = [r.product_id for r in ids.limit(MOST_FILTERED_IDS + 1).collect()]
     if len(few) <= MOST_FILTERED_IDS:
         entries = entries.filter(F.col("product_id").isin(few))
-    # A best-seller stands in most lists: as the left side of a semi join its rows can be split over tasks.
-    found = entries.join(ids, "product_id", "left_semi").select("product_id", "customer_unique_id", "rank", "score")
-    missing = ids.join(found.select("product_id").distinct(), "product_id", "left_anti")
+    # Lists share their products, so few ids are in any list; with these in every task, no entry is moved.
+    listed = freeze(entries.select("product_id").distinct().join(ids, "product_id", "left_semi"))
+    wanted = F.broadcast(listed) if listed.count() <= MOST_LISTED_IDS else listed
+    found = entries.join(wanted, "product_id", "left_semi").select("product_id", "customer_unique_id", "rank", "score")
+    missing = ids.join(listed, "product_id", "left_anti")
     return found.unionByName(missing, allowMissingColumns=True)
 
 

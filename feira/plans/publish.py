@@ -21,6 +21,9 @@ RECOMMENDATION_DOC_DDL = (
     "customer_unique_id string, recommendations array<struct<rank:int,product_id:string,score:double,"
     "popularity_score:double,sentiment_score:double>>, n_recommendations int, model string, generated_at timestamp_ntz"
 )
+#: The sort key of tables whose rows come in order of their lookup key already.
+IN_ORDER: list[str] = []
+
 RECOMMENDED_PRODUCTS_DDL = "customer_unique_id string, product_id string, rank int, score double"
 
 
@@ -111,19 +114,23 @@ def serving_aggregates_publish(spark: SparkSession, tables, out: str, fact: Data
 
 
 def recommendation_documents(tables, generated_at: dt.datetime | None = None, k: int = 10, fact: DataFrame | None = None):
-    """(product_sentiment, baseline documents, sentiment documents) over full data."""
+    """(product_sentiment, baseline documents, sentiment documents) over full data.
+
+    Documents are made where they are used, in ascending order of their customers, so that
+    they can be written in this order without a sort.
+    """
     generated_at = generated_at or dt.datetime.now().replace(microsecond=0)
     f = P.full_features(tables, fact=fact)
-    base, sent = P.baseline_lists(f, k), P.sentiment_lists(f, k)
-    base_docs = R.nest_recommendations(base, f.inter, R.MODEL_BASELINE, generated_at).withColumn(
+    base, sent = P.baseline_lists(f, k, nested=True), P.sentiment_lists(f, k, nested=True)
+    base_docs = R.nest_recommendations(base, model=R.MODEL_BASELINE, generated_at=generated_at).withColumn(
         "recommendations", F.transform("recommendations", lambda e: F.struct(e["rank"].alias("rank"), e["product_id"].alias("product_id")))
     )
-    sent_docs = R.nest_recommendations(sent, f.inter, R.MODEL_SENTIMENT, generated_at)
-    return f.sentiment, freeze(base_docs), freeze(sent_docs)
+    sent_docs = R.nest_recommendations(sent, model=R.MODEL_SENTIMENT, generated_at=generated_at)
+    return f.sentiment, base_docs, sent_docs
 
 
 def recommendations_publish(spark: SparkSession, tables, out: str, fact: DataFrame | None = None) -> DataFrame:
-    """Replace product_sentiment and both recommendation tables; write the flattened lists as CSV.
+    """Replace product_sentiment and both recommendation tables; write the flattened lists as compressed CSV.
 
     The entries of `recommendations` are also stored by product, as `recommended_products`, for
     lookups the other way round.
@@ -132,9 +139,12 @@ def recommendations_publish(spark: SparkSession, tables, out: str, fact: DataFra
     sentiment, base_docs, sent_docs = recommendation_documents(tables, fact=fact)
     W.publish_tables(spark, {
         "product_sentiment": (sentiment, ["product_id"]),
-        "baseline_recommendations": (base_docs, ["customer_unique_id"]),
-        "recommendations": (sent_docs, ["customer_unique_id"]),
-        "recommended_products": (R.flatten_recommendations(sent_docs), ["product_id", "customer_unique_id"]),
+        "baseline_recommendations": (base_docs, IN_ORDER),
+        "recommendations": (sent_docs, IN_ORDER),
+    }, out)
+    stored = spark.read.schema(RECOMMENDATION_DOC_DDL).parquet(f"{out}/recommendations")
+    W.publish_tables(spark, {
+        "recommended_products": (R.flatten_recommendations(stored), ["product_id", "customer_unique_id"]),
     }, out)
     flat = None
     for name in ("baseline_recommendations", "recommendations"):
@@ -142,7 +152,7 @@ def recommendations_publish(spark: SparkSession, tables, out: str, fact: DataFra
         f = d.select("model", "customer_unique_id", F.inline("recommendations")).select(
             "model", "customer_unique_id", "rank", "product_id")
         flat = f if flat is None else flat.unionByName(f)
-    W.export_delimited(flat, f"{out}/recommendations_flat")
+    W.export_delimited(flat, f"{out}/recommendations_flat", compression="gzip")
     return flat
 
 
@@ -178,7 +188,7 @@ def snapshot_export(spark: SparkSession, tables, out: str) -> tuple[DataFrame, D
     names = ["monthly_gmv", "category_stats", "state_revenue", "delivery_performance", "payment_distribution",
              "review_distribution", "top_products", "repeat_customers"]
     export = {n: agg[n] for n in names}
-    export["recommendations"] = (docs, ["customer_unique_id"])
+    export["recommendations"] = (docs, IN_ORDER)
     return W.export_snapshot(spark, export, out), docs
 
 

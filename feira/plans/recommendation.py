@@ -47,7 +47,8 @@ def full_interactions(tables, fact: DataFrame | None = None) -> DataFrame:
 
 
 def customer_categories(inter: DataFrame) -> DataFrame:
-    return inter.select("customer_unique_id", "category").distinct()
+    """Each customer's categories; one that a customer bought from repeatedly stands there as often."""
+    return inter.select("customer_unique_id", "category")
 
 
 def bought(inter: DataFrame) -> DataFrame:
@@ -60,14 +61,15 @@ def full_features(tables, rankings: tuple[str, ...] = R.RANKINGS, lexicon: Lexic
     return build_features(full_interactions(tables, fact), tables, lexicon, rankings=rankings)
 
 
-def baseline_lists(f: Features, k: int = 10) -> DataFrame:
+def baseline_lists(f: Features, k: int = 10, nested: bool = False) -> DataFrame:
     """Popularity lists without what the customer bought; needs the ranking 'popularity'."""
-    return R.recommend_baseline(customer_categories(f.inter), bought(f.inter), f.ranks, k)
+    return R.recommend_baseline(customer_categories(f.inter), f.inter.select("customer_unique_id", "product_id"), f.ranks, k, nested)
 
 
-def sentiment_lists(f: Features, k: int = 10, pool_factor: int = 3) -> DataFrame:
+def sentiment_lists(f: Features, k: int = 10, pool_factor: int = 3, nested: bool = False) -> DataFrame:
     """Sentiment-aware lists without what the customer bought; needs the ranking 'nlp'."""
-    return R.recommend_sentiment(customer_categories(f.inter), bought(f.inter), f.ranks, f.features, k, pool_factor)
+    exclude = f.inter.select("customer_unique_id", "product_id")
+    return R.recommend_sentiment(customer_categories(f.inter), exclude, f.ranks, f.features, k, pool_factor, nested)
 
 
 class Split(NamedTuple):

@@ -49,11 +49,12 @@ def publish_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, list[
     return counts
 
 
-def export_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True, single_file: bool = False) -> None:
+def export_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True, single_file: bool = False,
+                     compression: str = "none") -> None:
     """Write CSV (or another separator); one file only on request, since that funnels through one task."""
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").option("header", header).option("sep", sep).option("escape", '"').option(
-        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+        "compression", compression).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def export_snapshot(spark: SparkSession, tables: dict[str, tuple[DataFrame, list[str]]], root: str) -> DataFrame:

@@ -72,3 +72,19 @@ def test_one_heavy_buyer_leaves_other_arrays_short(spark, monkeypatch):
     assert longest == [1]
     assert got == {("light", 1): "p1", ("light", 2): "p3", ("light", 3): "p4",
                    ("heavy", 1): "p100001", ("heavy", 2): "p100002", ("heavy", 3): "p100003"}
+
+
+def test_lists_are_made_in_place_and_in_order(spark):
+    """Once customers are dealt, neither lists nor their score components are exchanged, also beside a heavy buyer."""
+    ranks = spark.createDataFrame(
+        [("nlp", scope, f"p{i}", "k" if scope == "category" else None, i + 1) for scope in ("category", "global") for i in range(9)],
+        "ranking string, scope string, product_id string, category string, rank int")
+    scores = spark.range(9).selectExpr("concat('p', id) AS product_id", "1 - id / 10D AS nlp_score", "0.5D AS popularity_norm", "0.5D AS adjusted")
+    people = spark.createDataFrame([(f"c{i}", "k") for i in (3, 1, 2, 0)] * 2, "customer_unique_id string, category string")
+    for bought in (["p0"], [f"p{i % 8}" for i in range(300)]):
+        exclude = spark.createDataFrame([("c1", p) for p in bought], "customer_unique_id string, product_id string")
+        lists = recommend.recommend_sentiment(people, exclude, ranks, scores, 2, 3, nested=True)
+        assert "Exchange hashpartitioning(customer_unique_id" not in lists._jdf.queryExecution().executedPlan().toString()
+        got = [(r.customer_unique_id, [e.product_id for e in r.recommendations]) for r in lists.collect()]
+        left = [f"p{i}" for i in range(9) if f"p{i}" not in bought][:2]
+        assert got == [("c0", ["p0", "p1"]), ("c1", left), ("c2", ["p0", "p1"]), ("c3", ["p0", "p1"])]
