@@ -1,6 +1,6 @@
-"""Bounded training samples and models for document classifiers.
+"""Labels, bounded training samples and models for document classifiers.
 
-A classifier learns from at most SAMPLE_ROWS labelled documents: those whose ids
+A classifier that fits in one task learns from at most SAMPLE_ROWS labelled documents: those whose ids
 come first in a fixed hash order, whatever the size of the table. One task reads
 their whole texts and fits; only the weights, whose number the model bounds,
 come to the driver.
@@ -20,14 +20,18 @@ from feira.llm.arrow import utf8
 SAMPLE_ROWS = 10_000
 
 
+def known_labels(labels: DataFrame) -> DataFrame:
+    """doc_id and label without nulls; the largest label holds for an id with several."""
+    return labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     """doc_id, text and label of at most `rows` labelled documents.
 
     `labels` has doc_id and label (0 or 1); rows with a null in either are left
     out, and the largest label holds for an id with several.
     """
-    known = (labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-             .withColumn("place", F.xxhash64("doc_id")))
+    known = known_labels(labels).withColumn("place", F.xxhash64("doc_id"))
     # Counts by the hash's leading 16 bits tell where the sample ends, so the final sort gets few other ids.
     bits = F.shiftright("place", 48)
     counts = known.groupBy(bits.alias("bits")).agg(F.count("*").alias("ids")).orderBy("bits").collect()

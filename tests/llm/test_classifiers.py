@@ -46,6 +46,16 @@ def test_quality_on_held_out_documents(spark):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in held_out)
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    """One document among 12,000 is of low quality; it alone tells what low quality is."""
+    plain = spark.range(12_000).selectExpr("id AS doc_id", "concat('some plain words number ', id) AS text")
+    order = [row.doc_id for row in plain.orderBy(F.xxhash64("doc_id")).collect()]
+    for odd in (order[0], order[-1]):
+        documents = plain.withColumn("text", F.when(F.col("doc_id") == odd, "### $$$ ### $$$").otherwise(F.col("text")))
+        model = fit_quality(documents, documents.selectExpr("doc_id", f"int(doc_id != {odd}) AS label"))
+        assert [r.doc_id for r in score_quality(documents, model).filter("predicted = 0").collect()] == [odd]
+
+
 def test_odd_rows_and_missing_labels(spark):
     rows = [(1, None, None, None), (2, "", "", ""), (2, "", "", ""), (None, "dunce", "a", "b"), (3, "word " * 30000, "", "")]
     documents = spark.createDataFrame(rows, SCHEMA)
