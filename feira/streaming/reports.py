@@ -10,21 +10,15 @@ need no watermark: every group stays open, so a late row updates its month or
 day.
 
 Monthly GMV joins orders with their lines and payments, which may arrive in
-any order. That is two chained queries: the first keeps per-order state
-(header, lines, payments) and emits the change in the order's contribution to
-its month whenever a row for it arrives; the second sums those changes per
-month.
+any order. All rows of an order are gathered in its state, one entry per order,
+and the months are summed up from the orders' states after each batch.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from feira.functions.numeric import cents, mean, money_ratio, ratio, round_half_up
 from feira.functions.parse import integer, money, strip_to_null, strip_ws, timestamp
@@ -103,14 +97,6 @@ def review_daily_sentiment_stream(
 
 # ---- monthly GMV over three joined streams --------------------------------------------------
 
-_EVENT_DDL = (
-    "order_id string, kind string, k string, status string, month string, "
-    "price bigint, freight bigint, value bigint"
-)
-_DELTA_DDL = "purchase_month string, orders bigint, gmv bigint, items bigint, paid bigint, paid_lines bigint"
-_STATE_DDL = "doc string"
-
-
 def _events(spark, headers_path, items_path, payments_path, files_per_batch) -> DataFrame:
     """Header, line and payment rows parsed by Spark into one tagged, order-keyed stream (money in cents)."""
     nul = lambda t: F.lit(None).cast(t)
@@ -135,73 +121,53 @@ def _events(spark, headers_path, items_path, payments_path, files_per_batch) ->
     return h.unionByName(i).unionByName(p)
 
 
-def _contribution(doc: dict) -> dict:
-    """An order's share of its month: zero unless it is a delivered order with a valid purchase month."""
-    zero = {"month": None, "orders": 0, "gmv": 0, "items": 0, "paid": 0, "paid_lines": 0}
-    h = doc.get("h")
-    if not h or h["status"] != "delivered" or h["month"] is None:
-        return zero
-    lines = [v for v in doc["i"].values() if v[0] is not None]
-    items = len(lines)
-    gmv = sum(p + f for p, f in lines if f is not None)
-    vals = [v for v in doc["p"].values() if v is not None]
-    paid_value = sum(vals) if vals else None
-    return {
-        "month": h["month"], "orders": 1 if items else 0, "gmv": gmv, "items": items,
-        "paid": paid_value * items if paid_value is not None else 0,
-        "paid_lines": items if paid_value is not None else 0,
-    }
-
-
-def _apply_order_rows(key, batches, state):
-    """Fold new rows of one order into its state and emit the change of its monthly contribution."""
-    doc = json.loads(state.get[0]) if state.exists else {"h": None, "i": {}, "p": {}}
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            if r.kind == "h":
-                if doc["h"] is None:
-                    doc["h"] = {"status": r.status, "month": r.month}
-            elif r.kind == "i":
-                doc["i"][r.k] = [None if pd.isna(r.price) else int(r.price), None if pd.isna(r.freight) else int(r.freight)]
-            else:
-                doc["p"][r.k] = None if pd.isna(r.value) else int(r.value)
-    before = doc.get("last") or _contribution({"h": None})
-    after = _contribution(doc)
-    doc["last"] = after
-    state.update((json.dumps(doc),))
-    rows = []
-    for sign, c in ((-1, before), (1, after)):
-        if c["month"] is not None:
-            rows.append({"purchase_month": c["month"], **{f: sign * c[f] for f in ("orders", "gmv", "items", "paid", "paid_lines")}})
-    out = pd.DataFrame(rows, columns=["purchase_month", "orders", "gmv", "items", "paid", "paid_lines"])
-    yield out.astype({"orders": "int64", "gmv": "int64", "items": "int64", "paid": "int64", "paid_lines": "int64"})
+def _one_per_key(rows: str) -> Column:
+    """The entries of a sorted array without those that repeat the key `k` of the entry before them."""
+    return F.filter(rows, lambda row, i: (i == 0) | ~F.get(rows, i - 1)["k"].eqNullSafe(row["k"]))
 
 
-def monthly_gmv_stream(
-    spark: SparkSession, headers_path: str, items_path: str, payments_path: str, workdir: str, output: str,
-    files_per_batch: int | None = None, available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Monthly GMV kept current while orders, lines and payments arrive in any order.
+def _total(rows: str, amount) -> Column:
+    """The sum of `amount` over an array's entries, as DECIMAL; NULL amounts count as 0."""
+    zero = F.lit(0).cast("decimal(38,0)")
+    return F.aggregate(rows, zero, lambda total, row: (total + F.coalesce(amount(row), F.lit(0))).cast("decimal(38,0)"))
 
-    Returns the two queries (per-order state -> monthly sums). With
-    available_now, the first finishes before the second starts.
-    """
-    events = _events(spark, headers_path, items_path, payments_path, files_per_batch)
-    deltas = events.groupBy("order_id").applyInPandasWithState(
-        _apply_order_rows, _DELTA_DDL, _STATE_DDL, "append", GroupStateTimeout.NoTimeout
+
+def _order_states(events: DataFrame) -> DataFrame:
+    """Per order: its status and month, and its distinct lines and payments, sorted by their keys."""
+    only = lambda kind, *fields: F.when(F.col("kind") == kind, F.struct(*fields))
+    return events.filter("order_id IS NOT NULL").groupBy("order_id").agg(
+        F.min(only("h", "status", "month")).alias("header"),
+        F.array_sort(F.collect_set(only("i", "k", "price", "freight"))).alias("lines"),
+        F.array_sort(F.collect_set(only("p", "k", "value"))).alias("payments"),
     )
-    q1 = _start(deltas, "append", f"{workdir}/ck_orders", f"{workdir}/deltas", available_now)
-    if available_now:
-        q1.awaitTermination()
-    d = spark.readStream.schema(_DELTA_DDL).parquet(f"{workdir}/deltas")
-    monthly = d.groupBy("purchase_month").agg(
-        *[F.sum(c).alias(c) for c in ("orders", "gmv", "items", "paid", "paid_lines")]
-    ).filter(F.col("items") > 0).select(
-        "purchase_month",
-        F.col("orders").cast("bigint").alias("orders"),
-        round_half_up(F.col("gmv").cast("decimal(38,0)") / 100, 2).alias("gmv"),
-        F.col("items").cast("bigint").alias("items"),
-        money_ratio(F.col("paid").cast("decimal(38,0)") / 100, "paid_lines").alias("avg_paid_per_line"),
+
+
+def _months(orders: DataFrame) -> DataFrame:
+    """Monthly GMV of the delivered orders among the given order states."""
+    sold = orders.filter("header.status = 'delivered' AND header.month IS NOT NULL").select(
+        F.col("header.month").alias("purchase_month"),
+        F.filter(_one_per_key("lines"), lambda line: line["price"].isNotNull()).alias("lines"),
+        F.filter(_one_per_key("payments"), lambda payment: payment["value"].isNotNull()).alias("payments"),
+    ).filter(F.size("lines") > 0)
+    paid = F.size("payments") > 0
+    sums = sold.select(
+        "purchase_month", F.size("lines").alias("items"),
+        _total("lines", lambda line: line["price"] + line["freight"]).alias("gmv"),
+        F.when(paid, _total("payments", lambda payment: payment["value"]) * F.size("lines")).alias("paid"),
+        F.when(paid, F.size("lines")).otherwise(0).alias("paid_lines"),
+    ).groupBy("purchase_month").agg(
+        F.count(F.lit(1)).alias("orders"), *[F.sum(c).alias(c) for c in ("gmv", "items", "paid", "paid_lines")])
+    return sums.select(
+        "purchase_month", "orders", round_half_up(F.col("gmv") / 100, 2).alias("gmv"), "items",
+        money_ratio(F.coalesce("paid", F.lit(0)).cast("decimal(38,0)") / 100, "paid_lines").alias("avg_paid_per_line"),
     )
-    q2 = _start(monthly, "complete", f"{workdir}/ck_months", _replace_table(output), available_now)
-    return [q1, q2]
+
+
+def monthly_gmv_stream(
+    spark: SparkSession, headers_path: str, items_path: str, payments_path: str, checkpoint: str, output: str,
+    files_per_batch: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Monthly GMV kept current while orders, lines and payments arrive in any order."""
+    events = _events(spark, headers_path, items_path, payments_path, files_per_batch)
+    replace = _replace_table(output)
+    return _start(_order_states(events), "complete", checkpoint, lambda orders, epoch_id: replace(_months(orders), epoch_id), available_now)
