@@ -13,6 +13,7 @@ customers x P plus exclusions.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -199,6 +200,17 @@ FEW_CUSTOMERS = 20_000
 MANY_CATEGORIES = 1000
 
 
+@dataclass
+class SameCustomers:
+    """What lists by different rankings have in common when they are for the same categories and exclusions.
+
+    The first list fills it in; the others, given the same object, don't exchange the customers' rows again.
+    """
+
+    heavy: DataFrame | None = None   # customers with long exclusions, and how many these are
+    people: DataFrame | None = None  # all customers in ascending order, with their categories and exclusions as arrays
+
+
 def category_walk(
     customer_categories: DataFrame,
     exclude: DataFrame,
@@ -221,6 +233,7 @@ def walk_lists(
     pool: int,
     many: int = MANY_EXCLUDED,
     many_categories: int = MANY_CATEGORIES,
+    same: SameCustomers | None = None,
 ) -> DataFrame:
     """Each customer's walk to `pool` products, as one ordered array: (customer_unique_id, products).
 
@@ -236,19 +249,30 @@ def walk_lists(
         counts = exclude.groupBy(cust).agg(F.count_distinct("product_id").alias("n"))
         everyone = customer_categories.select(cust).distinct().join(counts, cust, "left").fillna(0, ["n"])
         return _walk_by_joins(customer_categories, exclude, freeze(everyone), cat_ranks, global_ranks, pool).orderBy(cust)
-    # Few customers have so many rows at all, and only theirs are looked through for repeats.
-    busy = exclude.groupBy(cust).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > many).select(cust)
-    heavy = freeze(exclude.join(busy, cust, "left_semi").groupBy(cust).agg(F.count_distinct("product_id").alias("n")).filter(
-        F.col("n") > many))
+    same = same or SameCustomers()
+    if same.heavy is None:
+        same.heavy = _heavy_customers(exclude, many)
+    heavy = same.heavy
     if heavy.isEmpty():
-        return _walk_by_arrays(customer_categories, exclude, cat_ranks, global_ranks, pool)
-    lists = _walk_by_arrays(customer_categories, exclude.join(heavy, cust, "left_anti"), cat_ranks, global_ranks, pool)
+        return _walk_by_arrays(customer_categories, exclude, cat_ranks, global_ranks, pool, same)
+    lists = _walk_by_arrays(customer_categories, exclude.join(heavy, cust, "left_anti"), cat_ranks, global_ranks, pool, same)
     deep = _walk_by_joins(customer_categories, exclude, heavy, cat_ranks, global_ranks, pool).withColumnRenamed("products", "deep")
     few = heavy.count() <= FEW_CUSTOMERS  # their lists go to every task, which leaves all others where they are
     both = lists.join(F.broadcast(deep) if few else deep, cust, "left").select(cust, F.coalesce("deep", "products").alias("products"))
     return both if few else both.orderBy(cust)
 
 
+def _heavy_customers(exclude: DataFrame, many: int) -> DataFrame:
+    """The customers who exclude more than `many` products, and how many: (customer_unique_id, n)."""
+    cust = "customer_unique_id"
+    # Few customers have so many rows at all, and only theirs are looked through for repeats.
+    busy = freeze(exclude.groupBy(cust).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > many))
+    if busy.isEmpty():
+        return busy
+    return freeze(exclude.join(busy.select(cust), cust, "left_semi").groupBy(cust).agg(
+        F.count_distinct("product_id").alias("n")).filter(F.col("n") > many))
+
+
 def _entry(global_ranks: DataFrame) -> F.Column:
     """What a list holds of each product: all columns of the ranking but the rank."""
     return F.struct("product_id", *[c for c in global_ranks.columns if c not in ("rank", "product_id")])
@@ -282,17 +306,27 @@ def _walk_by_joins(categories: DataFrame, exclude: DataFrame, heavy: DataFrame,
     return walkers.select(cust).join(lists, cust, "left").select(cust, F.coalesce("products", F.array().cast(lists.schema["products"].dataType)).alias("products"))
 
 
+def _people(customer_categories: DataFrame, exclude: DataFrame) -> DataFrame:
+    """All customers in ascending order: (customer_unique_id, categories, excluded), the categories sorted."""
+    cust = "customer_unique_id"
+    rows = customer_categories.select(cust, "category", F.lit(True).alias("walks")).unionByName(
+        exclude.select(cust, "product_id", F.lit(False).alias("walks")), allowMissingColumns=True)
+    # Dealt in order of the customers at once, rows are neither exchanged to be grouped nor again to be sorted.
+    people = rows.repartitionByRange(cust).groupBy(cust).agg(
+        F.array_sort(F.collect_set("category")).alias("categories"), F.collect_set("product_id").alias("excluded"),
+        F.bool_or("walks").alias("walks"))
+    return freeze(people.filter("walks").drop("walks").sortWithinPartitions(cust))
+
+
 def _walk_by_arrays(customer_categories: DataFrame, exclude: DataFrame, cat_ranks: DataFrame, global_ranks: DataFrame,
-                    pool: int) -> DataFrame:
+                    pool: int, same: SameCustomers) -> DataFrame:
     """Every task gets the best products of each category, as many as the customer with the most exclusions needs.
 
     Only ids and categories are exchanged, before the lists are made. Customers come in ascending order.
     """
-    cust = "customer_unique_id"
-    excluded = exclude.groupBy(cust).agg(F.collect_set("product_id").alias("excluded"))
-    people = customer_categories.groupBy(cust).agg(F.array_sort(F.collect_set("category")).alias("categories")).join(
-        excluded, cust, "left").withColumn("excluded", F.coalesce("excluded", F.array().cast("array<string>")))
-    people = freeze(people.orderBy(cust))
+    if same.people is None:
+        same.people = _people(customer_categories, exclude)
+    people = same.people
     # Whoever excludes the most products reaches furthest down a ranking.
     furthest = (people.agg(F.max(F.size("excluded"))).first()[0] or 0) + pool
     ordered = F.array_sort(F.collect_list(F.struct("rank", _entry(global_ranks).alias("entry"))))["entry"]
@@ -307,7 +341,7 @@ def _walk_by_arrays(customer_categories: DataFrame, exclude: DataFrame, cat_rank
     # The global ranking fills up what the categories left short.
     more = F.filter(left(best_of_all), lambda entry: ~F.array_contains(F.col("taken")["product_id"], entry["product_id"]))
     products = F.when(F.size("taken") < pool, F.slice(F.concat("taken", more), 1, pool)).otherwise(F.col("taken"))
-    return walks.select(cust, products.alias("products"))
+    return walks.select("customer_unique_id", products.alias("products"))
 
 
 def _ranks_of(ranks: DataFrame, ranking: str):
@@ -318,14 +352,15 @@ def _ranks_of(ranks: DataFrame, ranking: str):
 
 
 def recommend_baseline(
-    customer_categories: DataFrame, exclude: DataFrame, ranks: DataFrame, k: int = 10, nested: bool = False
+    customer_categories: DataFrame, exclude: DataFrame, ranks: DataFrame, k: int = 10, nested: bool = False,
+    same: SameCustomers | None = None,
 ) -> DataFrame:
     """Popularity walk to k products: (customer_unique_id, rank, product_id).
 
     nested=True gives one row per customer instead, with these entries as the array `recommendations`.
     """
     cat, glob = _ranks_of(ranks, "popularity")
-    walks = walk_lists(customer_categories, exclude, cat, glob, k)
+    walks = walk_lists(customer_categories, exclude, cat, glob, k, same=same)
     lists = walks.select("customer_unique_id", F.transform(
         "products", lambda p, i: F.struct((i + 1).alias("rank"), p["product_id"].alias("product_id"))).alias("recommendations"))
     return lists if nested else lists.select("customer_unique_id", F.inline("recommendations"))
@@ -339,6 +374,7 @@ def recommend_sentiment(
     k: int = 10,
     pool_factor: int = 3,
     nested: bool = False,
+    same: SameCustomers | None = None,
 ) -> DataFrame:
     """nlp walk to a pool of pool_factor*k, stably re-sorted by nlp_score, first k with score components.
 
@@ -347,7 +383,7 @@ def recommend_sentiment(
     parts = {"score": "nlp_score", "popularity_score": "popularity_norm", "sentiment_score": "adjusted"}
     s = scores.select("product_id", *[F.col(c).alias(name) for name, c in parts.items()])
     cat, glob = (r.join(s, "product_id") for r in _ranks_of(ranks, "nlp"))
-    walks = walk_lists(customer_categories, exclude, cat, glob, pool_factor * k)
+    walks = walk_lists(customer_categories, exclude, cat, glob, pool_factor * k, same=same)
     keyed = F.transform("products", lambda p, i: F.struct(
         p["score"].isNull().alias("unscored"), (-p["score"]).alias("falling"), i.alias("pool_pos"), p.alias("entry")))
     lists = walks.select("customer_unique_id", F.transform(F.slice(F.array_sort(keyed), 1, k), lambda x, i: F.struct(

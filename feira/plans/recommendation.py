@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ class Features:
     sentiment: DataFrame      # product_sentiment
     features: DataFrame       # popularity measures + blended scores per product
     ranks: DataFrame          # category_product_ranks
+    same: R.SameCustomers = field(default_factory=R.SameCustomers)  # shared by the lists that these features are for
 
 
 def build_features(
@@ -41,9 +42,14 @@ def build_features(
     return Features(inter, sentiment, features, ranks)
 
 
+#: What recommenders use of an order line; the fact's joins for other columns are left out.
+INTERACTION_COLUMNS = ("order_id", "order_item_id", "customer_unique_id", "product_id", "category", "line_revenue", "purchase_month")
+
+
 def full_interactions(tables, fact: DataFrame | None = None) -> DataFrame:
     """Interaction lines of a stored fact; without one, built from the tables and stored."""
-    return store(interactions(build_fact_from(tables)), "interactions") if fact is None else interactions(fact)
+    lines = interactions(build_fact_from(tables) if fact is None else fact).select(*INTERACTION_COLUMNS)
+    return store(lines, "interactions") if fact is None else lines
 
 
 def customer_categories(inter: DataFrame) -> DataFrame:
@@ -63,13 +69,13 @@ def full_features(tables, rankings: tuple[str, ...] = R.RANKINGS, lexicon: Lexic
 
 def baseline_lists(f: Features, k: int = 10, nested: bool = False) -> DataFrame:
     """Popularity lists without what the customer bought; needs the ranking 'popularity'."""
-    return R.recommend_baseline(customer_categories(f.inter), f.inter.select("customer_unique_id", "product_id"), f.ranks, k, nested)
+    return R.recommend_baseline(customer_categories(f.inter), f.inter.select("customer_unique_id", "product_id"), f.ranks, k, nested, f.same)
 
 
 def sentiment_lists(f: Features, k: int = 10, pool_factor: int = 3, nested: bool = False) -> DataFrame:
     """Sentiment-aware lists without what the customer bought; needs the ranking 'nlp'."""
     exclude = f.inter.select("customer_unique_id", "product_id")
-    return R.recommend_sentiment(customer_categories(f.inter), exclude, f.ranks, f.features, k, pool_factor, nested)
+    return R.recommend_sentiment(customer_categories(f.inter), exclude, f.ranks, f.features, k, pool_factor, nested, f.same)
 
 
 class Split(NamedTuple):
@@ -111,7 +117,8 @@ def leave_one_out_lists(
     excl = bought(inter).join(eligible, "customer_unique_id", "left_semi").join(
         holdout, ["customer_unique_id", "product_id"], "left_anti"
     )
-    return R.recommend_baseline(cc, excl, f.ranks, k), R.recommend_sentiment(cc, excl, f.ranks, f.features, k, pool_factor)
+    return (R.recommend_baseline(cc, excl, f.ranks, k, same=f.same),
+            R.recommend_sentiment(cc, excl, f.ranks, f.features, k, pool_factor, same=f.same))
 
 
 def compare_recommenders(
@@ -160,7 +167,7 @@ def future_purchase_evaluation(tables, cutoff: str = "2023-03", k: int = 10, lex
     f = build_features(train, tables, lexicon, reviews)
     categories = customer_categories(train).join(future.select(customer), customer, "left_semi")
     known = bought(train).join(future.select(customer), customer, "left_semi")
-    base = R.recommend_baseline(categories, known, f.ranks, k)
-    sent = R.recommend_sentiment(categories, known, f.ranks, f.features, k)
+    base = R.recommend_baseline(categories, known, f.ranks, k, same=f.same)
+    sent = R.recommend_sentiment(categories, known, f.ranks, f.features, k, same=f.same)
     return R.evaluate_future(base, future, k, R.MODEL_BASELINE).unionByName(
         R.evaluate_future(sent, future, k, R.MODEL_SENTIMENT))

@@ -88,3 +88,24 @@ def test_lists_are_made_in_place_and_in_order(spark):
         got = [(r.customer_unique_id, [e.product_id for e in r.recommendations]) for r in lists.collect()]
         left = [f"p{i}" for i in range(9) if f"p{i}" not in bought][:2]
         assert got == [("c0", ["p0", "p1"]), ("c1", left), ("c2", ["p0", "p1"]), ("c3", ["p0", "p1"])]
+
+
+def test_two_rankings_for_the_same_customers_deal_them_once(spark, monkeypatch):
+    ranks = spark.createDataFrame(
+        [(ranking, scope, f"p{i}", "k" if scope == "category" else None, place + 1)
+         for ranking, order in (("popularity", range(5)), ("nlp", reversed(range(5)))) for place, i in enumerate(order)
+         for scope in ("category", "global")],
+        "ranking string, scope string, product_id string, category string, rank int")
+    scores = spark.range(5).selectExpr("concat('p', id) AS product_id", "id / 10D AS nlp_score", "0.5D AS popularity_norm", "0.5D AS adjusted")
+    people = spark.createDataFrame([("c1", "k"), ("c0", "k"), ("c1", "k")], "customer_unique_id string, category string")
+    # Whoever only excludes products has no list.
+    exclude = spark.createDataFrame([("c1", "p0"), ("c1", "p4"), ("c2", "p1")], "customer_unique_id string, product_id string")
+    deal, dealt = recommend._people, []
+    monkeypatch.setattr(recommend, "_people", lambda *args: dealt.append(1) or deal(*args))
+    same = recommend.SameCustomers()
+    by_sales = recommend.recommend_baseline(people, exclude, ranks, 2, nested=True, same=same)
+    by_score = recommend.recommend_sentiment(people, exclude, ranks, scores, 2, nested=True, same=same)
+    lists = lambda found: [(r.customer_unique_id, [e.product_id for e in r.recommendations]) for r in found.collect()]
+    assert lists(by_sales) == [("c0", ["p0", "p1"]), ("c1", ["p1", "p2"])]
+    assert lists(by_score) == [("c0", ["p4", "p3"]), ("c1", ["p3", "p2"])]
+    assert len(dealt) == 1
