@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.operators.clean import distinct_orders
+from feira.sources.workspace import CODEC
 
 PARTITIONED_ORDER_COLUMNS = (
     "order_id", "customer_id", "order_status", "order_purchase_timestamp",
@@ -43,7 +44,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, list[
     counts = None
     for name, (df, key) in tables.items():
         path = f"{root.rstrip('/')}/{name}"
-        (df.orderBy(*key) if key else df).write.mode("overwrite").parquet(path)
+        (df.orderBy(*key) if key else df).write.mode("overwrite").option("compression", CODEC).parquet(path)
         c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts

@@ -1,8 +1,23 @@
-"""What recommenders store."""
+"""What publishing and recommenders store."""
+
+import pyarrow.parquet as pq
 
 from feira.plans import recommendation
+from feira.sources import sinks
+from feira.sources.workspace import store
 from tests.shop import shop_tables
 
 
+def codecs(folder):
+    return {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in folder.glob("*.parquet")}
+
+
+def test_published_tables_are_packed_with_zstandard(spark, tmp_path):
+    rows = spark.range(10).selectExpr("md5(cast(id AS string)) AS product_id")
+    sinks.publish_tables(spark, {"ids": (rows, ["product_id"])}, str(tmp_path)).collect()
+    assert codecs(tmp_path / "ids") == {"ZSTD"}
+    assert store(rows, "ids").count() == 10
+
+
 def test_recommenders_store_only_the_columns_that_they_use(spark):
     assert recommendation.full_interactions(shop_tables(spark)).columns == list(recommendation.INTERACTION_COLUMNS)
