@@ -184,7 +184,7 @@ def snapshot_export(spark: SparkSession, tables, out: str) -> tuple[DataFrame, D
     """Export nine serving tables as key-sorted gzip JSON Lines; return (counts, exported documents)."""
     fact = stored_fact(tables)
     agg = serving_aggregates(tables, fact=fact)
-    _, _, docs = recommendation_documents(tables, fact=fact)
+    docs = R.nest_recommendations(P.sentiment_lists(P.full_features(tables, ("nlp",), fact=fact), nested=True), model=R.MODEL_SENTIMENT)
     names = ["monthly_gmv", "category_stats", "state_revenue", "delivery_performance", "payment_distribution",
              "review_distribution", "top_products", "repeat_customers"]
     export = {n: agg[n] for n in names}
