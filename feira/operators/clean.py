@@ -39,16 +39,17 @@ def _purchase_time_flaw() -> Column:
     return F.when(missing, "missing").when(timestamp(text).isNull(), "invalid")
 
 
-def clean_orders(orders_raw: DataFrame, dropped: Observation | None = None) -> DataFrame:
+def clean_orders(orders_raw: DataFrame, dropped: Observation | None = None, by_customer: bool = False) -> DataFrame:
     """Typed orders with a valid purchase time.
 
     Timestamps must be exactly 'yyyy-MM-dd HH:mm:ss' and name a real instant;
     status loses surrounding white space; adds purchase_year, purchase_month,
     calendar delivery_days and is_late (1 only when delivered after estimate).
     With `dropped`, the job that uses the result also counts the orders dropped for a
-    missing and for an invalid purchase time.
+    missing and for an invalid purchase time. With `by_customer`, orders are dealt by
+    customer_id, which copies share, so that a join with customers needs no other exchange.
     """
-    o = distinct_orders(orders_raw)
+    o = orders_raw.repartition("customer_id").dropDuplicates(["customer_id", "order_id"]) if by_customer else distinct_orders(orders_raw)
     if dropped is not None:
         o = o.observe(dropped, *[F.count_if(_purchase_time_flaw() == flaw).alias(flaw) for flaw in ("missing", "invalid")])
     o = o.select(

@@ -72,8 +72,8 @@ def fact_reports(fact: DataFrame) -> dict[str, DataFrame]:
 
 
 def stored_fact(tables, fact: DataFrame | None = None) -> DataFrame:
-    """The given stored fact; without one, the fact built from the tables and stored."""
-    return store(C.build_fact_from(tables), "fact") if fact is None else fact
+    """The given stored fact; without one, the fact built from the tables and stored, but for the sellers, whom no published table names."""
+    return store(C.build_fact_from(tables).drop("seller_id"), "fact") if fact is None else fact
 
 
 def fact_reports_export(spark: SparkSession, tables, out: str, fact: DataFrame | None = None) -> DataFrame:
